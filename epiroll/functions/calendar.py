@@ -1,8 +1,8 @@
 """Season tags and month labels of the weekly report.
 
 Seasons are literal date intervals (see ``settings.SEASONS``).  The tag is a
-CASE expression built from that short list, so tagging is a projection inside
-generated code rather than a join.
+lookup in a literal array of those intervals, so tagging is a projection
+rather than a join, and its size does not grow with the data.
 """
 
 from __future__ import annotations
@@ -20,23 +20,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _interval_case(d: Column, seasons: Sequence[tuple[dt.date, dt.date, str]], pick) -> Column:
-    expr = None
-    for start, end, label in seasons:
-        cond = d.between(F.lit(start), F.lit(end))
-        value = pick(start, end, label)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr if expr is not None else F.lit(None)
+def _intervals(seasons: Sequence[tuple[dt.date, dt.date, str]]) -> Column:
+    return F.array(
+        *[F.struct(F.lit(s).alias("start"), F.lit(e).alias("end"), F.lit(label).alias("label"))
+          for s, e, label in seasons]
+    )
+
+
+def _holding(d: Column, seasons: Sequence[tuple[dt.date, dt.date, str]]) -> Column:
+    """The first season interval holding ``d`` (ends inclusive), as a struct, else NULL.
+
+    The date appears once in the expression, however many intervals there
+    are, so an inlined date expression does not multiply generated code.
+    """
+    if not seasons:
+        return F.lit(None).cast("struct<start:date,end:date,label:string>")
+    hits = F.filter(_intervals(seasons), lambda x: (d >= x["start"]) & (d <= x["end"]))
+    return F.get(hits, 0)
 
 
 def season_of(d, seasons: Sequence[tuple[dt.date, dt.date, str]] = settings.SEASONS) -> Column:
     """Label of the first season interval holding date ``d`` (ends inclusive), else NULL."""
-    return _interval_case(_col(d), seasons, lambda s, e, label: F.lit(label)).cast("string")
+    return _holding(_col(d), seasons)["label"]
 
 
 def season_start_of(d, seasons: Sequence[tuple[dt.date, dt.date, str]] = settings.SEASONS) -> Column:
     """First day of the season interval holding date ``d``, else NULL."""
-    return _interval_case(_col(d), seasons, lambda s, e, label: F.lit(s)).cast("date")
+    return _holding(_col(d), seasons)["start"]
 
 
 def month_label(

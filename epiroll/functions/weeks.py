@@ -89,16 +89,18 @@ def week_id_to_monday(code) -> Column:
     year's first Monday (week 53 may fall in the next year).  Anything else,
     including text that does not parse, gives NULL.  Applied to a Sunday-based
     id it reads the id as if it were Monday-based.
+
+    With ``wd`` the weekday of January 1 (Monday 0), week ``w`` starts
+    ``7 w - wd`` days after January 1, less a week when the year starts on a
+    Monday (then week 0 and week 1 are the same Monday); one branch-free
+    expression keeps generated code small wherever the decoder is inlined.
     """
     year, week = _split_code(code)
-    ok = _valid_year(year) & week.isNotNull() & (week >= 0) & (week <= 53)
+    ok = _valid_year(year) & (week >= 0) & (week <= 53)
     jan1 = F.make_date(F.when(ok, year), F.lit(1), F.lit(1))
-    week0 = F.date_sub(jan1, F.weekday(jan1))
-    first_monday = F.date_add(jan1, F.pmod(-F.weekday(jan1), F.lit(7)))
-    return (
-        F.when(ok & (week == 0), week0)
-        .when(ok, F.date_add(first_monday, 7 * (week - 1)))
-    )
+    wd = F.weekday(jan1)
+    monday_start = ((wd == 0) & (week >= 1)).cast("int")
+    return F.date_add(jan1, 7 * week - wd - 7 * monday_start)
 
 
 def normalize_date(text) -> Column:

@@ -126,10 +126,12 @@ def encode_region(spark: SparkSession, input_dir: str) -> DataFrame:
 def weather_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Quarantine landed rows of unknown stations; returns the quarantine table."""
     store = _store(spark, "weather_orphans")
-    store.ensure_tables(["weather_orphans"])
+    store.ensure_tables(["weather_orphans", "load_commits"])
     orphans = feeds.weather_orphans(_t(spark, input_dir, "weather_rows"), _t(spark, input_dir, "places"))
-    store.write("weather_orphans", orphans, 1)
-    return store.read("weather_orphans", upto=1)
+    load_id = store.committed_load() + 1
+    store.write("weather_orphans", orphans, load_id)
+    store.commit(load_id, ["weather_orphans"])
+    return store.read("weather_orphans")
 
 
 # ---------------------------------------------------------------- first-write-wins tables
@@ -243,8 +245,9 @@ def seasonal_report(spark: SparkSession, input_dir: str) -> DataFrame:
     report = reports.seasonal_report(
         store.read("cases_weekly"), store.read("ili_weekly"), _t(spark, input_dir, "region_codes")
     )
-    load_id = store.committed_load()
+    load_id = store.committed_load() + 1
     store.write("seasonal_report", report, load_id)
+    store.commit(load_id, ["seasonal_report"])
     return store.read("seasonal_report")
 
 

@@ -47,6 +47,7 @@ class LoadSpec:
     dataset_of: Callable[[DataFrame], Column]
     weekly_table: str | None = None
     refresh: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    single_dataset: str | None = None
 
 
 def _refresh_weather(all_days: DataFrame, new_days: DataFrame) -> DataFrame:
@@ -71,19 +72,22 @@ def weather_spec(dataset: str | None = "weather") -> LoadSpec:
     label = (lambda df: F.lit(dataset)) if dataset else (lambda df: F.col("location"))
     return LoadSpec(
         "weather_daily", daily.WEATHER_KEY, feeds.WEATHER_ORDER, daily.WEATHER_VALUES, label,
-        "weather_weekly", _refresh_weather,
+        "weather_weekly", _refresh_weather, dataset,
     )
 
 
 def cases_spec(dataset: str = "cases") -> LoadSpec:
     return LoadSpec(
         "cases_daily", daily.CASES_KEY, feeds.CASE_ORDER, ("cases",), lambda df: F.lit(dataset),
-        "cases_weekly", _refresh_cases,
+        "cases_weekly", _refresh_cases, dataset,
     )
 
 
 def ili_spec(dataset: str = "ili") -> LoadSpec:
-    return LoadSpec("ili_weekly", daily.ILI_KEY, feeds.ILI_ORDER, ("week_id", "num_ili"), lambda df: F.lit(dataset))
+    return LoadSpec(
+        "ili_weekly", daily.ILI_KEY, feeds.ILI_ORDER, ("week_id", "num_ili"), lambda df: F.lit(dataset),
+        single_dataset=dataset,
+    )
 
 
 def _ledger_state(store: TableStore, upto: int) -> DataFrame:
@@ -123,25 +127,30 @@ def run_load(
     """Run one load of ``source`` and return the ledger rows it appended.
 
     ``load_id`` defaults to the next number after the last committed load; a
-    load whose number is already committed is not run again.  ``on_step`` is
-    called after each of the 'quarantine', 'daily', 'weekly' and 'ledger'
-    writes.  ``quarantine`` maps reject tables to rows to record with the load.
+    load given a number that is already committed is not run again.
+    ``on_step`` is called after each of the 'quarantine', 'daily', 'weekly',
+    'ledger' and 'commit' writes.  ``quarantine`` maps reject tables to rows to record with the load.
     """
     store.ensure_tables()
     committed = store.committed_load()
-    load_id = committed + 1 if load_id is None else load_id
     ledger_cols = ["dataset", "run_no", "rows_before", "rows_after", "rows_added", "weekly_rows"]
-    if load_id <= committed:
-        done = store.read("load_ledger", with_load_id=True)
-        return done.filter(F.col(LOAD_ID) == load_id).select(*ledger_cols)
+    if load_id is None:
+        load_id = committed + 1
+    elif store.is_committed(load_id):
+        return store.partition("load_ledger", load_id).select(*ledger_cols)
     hook = on_step or (lambda step, n: None)
+    written = list(quarantine or {})
 
     for table, rows in (quarantine or {}).items():
         store.write(table, rows, load_id)
     hook("quarantine", load_id)
 
     src = source.withColumn("dataset", spec.dataset_of(source))
-    datasets = src.groupBy("dataset").agg(F.count(F.lit(1)).alias("_offered"))
+    if spec.single_dataset and trial_runs is not None:
+        # One counter for the whole feed: the run counts even when nothing loads.
+        datasets = store.spark.createDataFrame([(spec.single_dataset,)], "dataset string")
+    else:
+        datasets = src.groupBy("dataset").agg(F.count(F.lit(1)).alias("_offered")).select("dataset")
     state = _ledger_state(store, committed)
     active = datasets.join(state, "dataset", "left").select(
         "dataset",
@@ -162,10 +171,10 @@ def run_load(
 
     weekly_counts = None
     if spec.weekly_table:
-        all_days = store.read(spec.daily_table, upto=load_id)
+        all_days = store.read(spec.daily_table, upto=committed, include=load_id)
         store.write(spec.weekly_table, spec.refresh(all_days, new_part), load_id)
         hook("weekly", load_id)
-        weekly = store.read(spec.weekly_table, upto=load_id)
+        weekly = store.read(spec.weekly_table, upto=committed, include=load_id)
         weekly_counts = weekly.groupBy(spec.dataset_of(weekly).alias("dataset")).agg(
             F.count(F.lit(1)).alias("weekly")
         )
@@ -187,6 +196,9 @@ def run_load(
     )
     store.write("load_ledger", ledger_rows, load_id)
     hook("ledger", load_id)
+    written += [spec.daily_table, "load_ledger"] + ([spec.weekly_table] if spec.weekly_table else [])
+    store.commit(load_id, written)
+    hook("commit", load_id)
     return store.partition("load_ledger", load_id).select(*ledger_cols)
 
 

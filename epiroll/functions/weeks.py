@@ -58,28 +58,31 @@ def epiweek(d) -> Column:
 
 
 def _split_code(code) -> tuple[Column, Column]:
-    """Year (first four characters) and week (the rest) of a week code."""
+    """Year (first four characters) and week (the rest) of a week code, NULL if not numbers.
+
+    ``substring`` past the end gives the empty string, which ``try_cast``
+    turns into NULL, so short codes need no branch.
+    """
     text = _col(code).cast("string")
-    year = F.substring(text, 1, 4).try_cast("int")
-    week = F.when(F.length(text) > 4, text.substr(F.lit(5), F.length(text) - 4)).try_cast("int")
-    return year, week
+    return F.substring(text, 1, 4).try_cast("int"), F.substring(text, 5, 8).try_cast("int")
 
 
-def _valid_year(year: Column) -> Column:
-    return year.isNotNull() & (year >= 1) & (year <= 9999)
+def _year_start(year: Column, day: int) -> Column:
+    """January ``day`` of ``year``; NULL for years before 1."""
+    return F.make_date(F.when(year >= 1, year), F.lit(1), F.lit(day))
 
 
 def epiweek_start(code) -> Column:
     """The Sunday that starts MMWR epiweek ``code`` (int or text ``YYYYWW``).
 
-    NULL when the week is below 1 or the year has no such week, that is when
-    the Wednesday of the resulting week is not in the code's year.
+    Week 1 starts on the Sunday on or before January 4.  NULL when the week
+    is below 1 or the year has no such week, that is when the Wednesday of the
+    resulting week is not in the code's year.
     """
     year, week = _split_code(code)
-    ok = _valid_year(year) & week.isNotNull() & (week >= 1) & (week <= 60)
-    jan4 = F.make_date(F.when(ok, year), F.lit(1), F.lit(4))
-    start = F.date_add(jan4, 1 - F.dayofweek(jan4) + 7 * (week - 1))
-    return F.when(ok & (F.year(F.date_add(start, 3)) == year), start)
+    jan4 = _year_start(year, 4)
+    start = F.date_add(jan4, 7 * week - 6 - F.dayofweek(jan4))
+    return F.when((week >= 1) & (F.year(F.date_add(start, 3)) == year), start)
 
 
 def week_id_to_monday(code) -> Column:
@@ -92,17 +95,15 @@ def week_id_to_monday(code) -> Column:
 
     With ``wd`` the weekday of January 1 (Monday 0), week ``w`` starts
     ``7 w - wd`` days after January 1, less a week when the year starts on a
-    Monday (then week 0 and week 1 are the same Monday); one branch-free
-    expression keeps generated code small wherever the decoder is inlined.
+    Monday (then week 0 and week 1 are the same Monday).
     """
     year, week = _split_code(code)
-    ok = _valid_year(year) & (week >= 0) & (week <= 53)
-    jan1 = F.make_date(F.when(ok, year), F.lit(1), F.lit(1))
+    jan1 = _year_start(year, 1)
     wd = F.weekday(jan1)
     monday_start = ((wd == 0) & (week >= 1)).cast("int")
-    return F.date_add(jan1, 7 * week - wd - 7 * monday_start)
+    return F.when(week.between(0, 53), F.date_add(jan1, 7 * week - wd - 7 * monday_start))
 
 
 def normalize_date(text) -> Column:
-    """Parse ``YYYY-MM-DD`` text (a time part is allowed) into a date."""
-    return F.to_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")
+    """Parse ``YYYY-MM-DD`` text (a time part is allowed) into a date; NULL if it is not a date."""
+    return F.substring(_col(text), 1, 10).try_cast("date")

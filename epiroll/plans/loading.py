@@ -52,6 +52,8 @@ class LoadSpec:
 
 def _refresh_weather(all_days: DataFrame, new_days: DataFrame) -> DataFrame:
     """Weekly means of the (location, week) groups that received new in-range days."""
+    if all_days is new_days:
+        return daily.weather_weekly(new_days)
     touched = in_date_range(new_days).select("location", monday_week_id("date").alias("week_id")).distinct()
     days = all_days.withColumn("week_id", monday_week_id("date")).join(touched, ["location", "week_id"], "left_semi")
     return daily.weather_weekly_columns(weekly_temperature(days, ("location",), week=F.col("week_id")))
@@ -63,6 +65,8 @@ def _refresh_cases(all_days: DataFrame, new_days: DataFrame) -> DataFrame:
     A late day changes its own week and the week of the next observed day,
     which may lie in the next year, so the whole series is differenced again.
     """
+    if all_days is new_days:
+        return daily.cases_weekly(new_days)
     touched = new_days.select("series").distinct()
     return daily.cases_weekly(all_days.join(touched, "series", "left_semi"))
 
@@ -171,8 +175,12 @@ def run_load(
 
     weekly_counts = None
     if spec.weekly_table:
-        all_days = store.read(spec.daily_table, upto=committed, include=load_id)
-        store.write(spec.weekly_table, spec.refresh(all_days, new_part), load_id)
+        if store.visible_loads(spec.daily_table, committed):
+            weekly_rows_new = spec.refresh(store.read(spec.daily_table, upto=committed, include=load_id), new_part)
+        else:
+            # First load into the table: every week is new, nothing to merge with.
+            weekly_rows_new = spec.refresh(new_part, new_part)
+        store.write(spec.weekly_table, weekly_rows_new, load_id)
         hook("weekly", load_id)
         weekly = store.read(spec.weekly_table, upto=committed, include=load_id)
         weekly_counts = weekly.groupBy(spec.dataset_of(weekly).alias("dataset")).agg(

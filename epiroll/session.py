@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "epiroll") -> SparkSession:
@@ -55,6 +55,20 @@ def fresh_store_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def input_table(spark: SparkSession, input_dir: str, name: str):
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster can run at once.
+
+    A small feed landed as one file is read by one task; redistributing it
+    round-robin lets the per-row work that follows (JSON parsing, partial
+    aggregation) use every core.  A large input already has many splits and
+    passes unchanged, with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def input_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of an input folder holding ``<name>.parquet``."""
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")

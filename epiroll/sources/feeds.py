@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from epiroll import settings
 from epiroll.functions import nan_to_null, normalize_date
+from epiroll.session import spread
 
 WEATHER_ORDER = ("landed_at", "feed_file", "pos")
 CASE_ORDER = ("fetched_at", "doc_id", "pos")
@@ -79,23 +80,26 @@ def weather_orphans(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _parsed_docs(docs: DataFrame) -> DataFrame:
+    """Documents with ``_loadable`` and the parsed ``_elems`` array.
+
+    The body is parsed once per document into one column; loadability and the
+    element array are both read from it.
+    """
     parsed = F.from_json(
         F.col("body"), CASE_DOC_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
+    status_ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
     is_object = F.ltrim(F.col("body")).startswith("{")
-    return docs.withColumn("_doc", parsed).withColumn(
-        "_loadable",
-        (F.col("http_status") == 200)
-        & F.col("body").isNotNull()
-        & is_object
-        & F.col("_doc").isNotNull()
-        & F.col("_doc._corrupt_record").isNull(),
+    with_doc = spread(docs).withColumn("_doc", F.when(status_ok & is_object, parsed))
+    loadable = F.coalesce(
+        status_ok & F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull(), F.lit(False)
     )
+    return with_doc.select(*docs.columns, loadable.alias("_loadable"), F.col("_doc.actualsTimeseries").alias("_elems"))
 
 
 def loadable_docs(docs: DataFrame) -> DataFrame:
     """Documents fetched with status 200 whose body parses as a JSON object."""
-    return _parsed_docs(docs).filter("_loadable").drop("_doc", "_loadable")
+    return _parsed_docs(docs).filter("_loadable").drop("_loadable", "_elems")
 
 
 def read_case_feed(docs: DataFrame) -> DataFrame:
@@ -105,11 +109,9 @@ def read_case_feed(docs: DataFrame) -> DataFrame:
     source order.  Documents without the array, or with an empty one, give no
     rows; repeated dates within a document give one row each.
     """
-    flat = (
-        _parsed_docs(docs)
-        .filter("_loadable")
-        .select("doc_id", "series", "fetched_at", F.posexplode("_doc.actualsTimeseries").alias("pos", "e"))
-    )
+    parsed = _parsed_docs(docs)
+    elems = F.when(F.col("_loadable"), F.col("_elems"))
+    flat = parsed.select("doc_id", "series", "fetched_at", F.posexplode(elems).alias("pos", "e"))
     return flat.select(
         "doc_id",
         "series",

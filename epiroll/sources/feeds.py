@@ -50,7 +50,7 @@ def read_weather(rows: DataFrame) -> DataFrame:
 
     One output row per input row, exact copies included; codes pass unchanged.
     """
-    return rows.select(
+    return spread(rows, ["location", "time"]).select(
         "feed_file",
         "pos",
         "location",
@@ -90,7 +90,7 @@ def _parsed_docs(docs: DataFrame) -> DataFrame:
     )
     status_ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
     is_object = F.ltrim(F.col("body")).startswith("{")
-    with_doc = spread(docs).withColumn("_doc", F.when(status_ok & is_object, parsed))
+    with_doc = spread(docs, ["doc_id"]).withColumn("_doc", F.when(status_ok & is_object, parsed))
     loadable = F.coalesce(
         status_ok & F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull(), F.lit(False)
     )

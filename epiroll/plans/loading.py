@@ -112,7 +112,12 @@ def _offered(source: DataFrame, active: DataFrame, spec: LoadSpec, trial_runs: i
     # dataset, so the numbering keeps just those; Spark applies the limit per
     # task before the shuffle, and a hot dataset never lands whole in one task.
     w = Window.partitionBy("dataset").orderBy(*spec.order)
-    numbered = source.withColumn("_n", F.row_number().over(w) - 1).filter(F.col("_n") < trial_runs * slice_size)
+    numbered = (
+        source.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") <= trial_runs * slice_size)
+        .withColumn("_n", F.col("_rn") - 1)
+        .drop("_rn")
+    )
     trial = numbered.join(active.filter(F.col("runs") < trial_runs).select("dataset", "stored"), "dataset")
     trial = trial.filter(F.col("_n").between(F.col("stored"), F.col("stored") + slice_size - 1))
     return full.unionByName(trial.drop("_n", "stored"))

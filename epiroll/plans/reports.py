@@ -93,7 +93,7 @@ def top_weeks(cases_weekly: DataFrame, k: int = 10) -> DataFrame:
     ranking window per series is small.
     """
     w = Window.partitionBy("series").orderBy(F.col("weekly_cases").desc(), F.col("week_id").asc())
-    ranked = cases_weekly.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = cases_weekly.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select("series", "rank", "week_id", "weekly_cases")
 
 

@@ -66,11 +66,14 @@ def weather_orphans(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Landed rows whose station code matches no known station exactly.
 
     One row per ``(feed_file, pos)`` with ``copies`` = rows at that position.
-    The anti join lets adaptive execution broadcast the station list when it
-    is small and fall back to a shuffled join when it is not.
+    The unknown codes are found among the distinct codes first (a small set,
+    built with partial aggregation), and rows are then matched against that
+    set, which adaptive execution broadcasts when it is small; rows of a hot
+    station are never shuffled to one task just to be checked.
     """
-    known = places.select("location").distinct()
-    orphans = rows.select("feed_file", "pos", "location").join(known, "location", "left_anti")
+    codes = rows.select("location").distinct()
+    unknown = codes.join(places.select("location"), "location", "left_anti")
+    orphans = rows.select("feed_file", "pos", "location").join(unknown, "location", "left_semi")
     return orphans.groupBy("feed_file", "pos").agg(
         F.min("location").alias("location"), F.count(F.lit(1)).alias("copies")
     )

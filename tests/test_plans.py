@@ -43,3 +43,25 @@ def test_differencing_window_is_partitioned_by_series(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(jobs.read_ili_feed(spark, small_dir))
     assert "PushedFilters: [IsNotNull(result), EqualTo(result,1)" in plan
+
+
+def test_trial_slices_limit_each_station_before_the_shuffle(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from epiroll.plans import loading
+    from epiroll.session import input_table
+    from epiroll.sources import feeds
+
+    src = feeds.read_weather(input_table(spark, small_dir, "weather_rows")).withColumn("dataset", F.col("location"))
+    active = src.groupBy("dataset").agg(F.lit(0).alias("runs"), F.lit(0).cast("long").alias("stored"))
+    plan = _plan(loading._offered(src, active, loading.weather_spec(None), 4, 25))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_orphan_rows_are_matched_against_the_small_unknown_code_set(spark, small_dir):
+    from epiroll.session import input_table
+    from epiroll.sources import feeds
+
+    df = feeds.weather_orphans(input_table(spark, small_dir, "weather_rows"), input_table(spark, small_dir, "places"))
+    df.count()
+    assert "LeftSemi" in _plan(df)

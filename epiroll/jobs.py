@@ -402,6 +402,14 @@ def ili_seasonal_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     return analysis.ili_seasonal_baseline(_ili_weekly(spark, input_dir))
 
 
+def ili_epidemic_spells(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analysis.ili_epidemic_spells(analysis.ili_seasonal_baseline(_ili_weekly(spark, input_dir)))
+
+
+def weekly_case_forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analysis.weekly_case_forecast_backtest(_cases_weekly(spark, input_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "fx", "settings", "dt", "analysis", "daily", "loading", "quality",
     "reports", "feeds", "TableStore", "fresh_store_dir", "input_table", "AS_OF", "annotations",

@@ -374,3 +374,65 @@ def ili_seasonal_baseline(ili_weekly: DataFrame, z: float = 1.645, passes: int =
         "region_key", "date", "week_id", "num_ili", "baseline", "threshold",
         (F.col("threshold").isNotNull() & (F.col("y") > F.col("threshold"))).alias("epidemic"),
     )
+
+
+def ili_epidemic_spells(baseline: DataFrame) -> DataFrame:
+    """Runs of consecutive weeks above the epidemic threshold, per region.
+
+    Consecutive flagged weeks (dates seven days apart) form one spell; the
+    week number minus the row number is constant along a run.  Per spell:
+    first and last week, length, the peak week and count, and the excess of
+    ILI over the baseline summed over the spell.
+    """
+    flagged = baseline.filter(F.col("epidemic"))
+    week_no = F.floor(F.datediff("date", F.lit(settings.STUDY_START)) / 7)
+    w = Window.partitionBy("region_key").orderBy("date")
+    runs = flagged.withColumn("_run", week_no - F.row_number().over(w))
+    return runs.groupBy("region_key", "_run").agg(
+        F.min("date").alias("spell_start"),
+        F.max("date").alias("spell_end"),
+        F.count(F.lit(1)).alias("weeks"),
+        F.max_by(F.struct("num_ili", "date"), F.struct("num_ili", (-F.datediff("date", F.lit(settings.STUDY_START)))))
+        .alias("_peak"),
+        F.sum(F.col("num_ili") - F.col("baseline")).alias("excess_ili"),
+    ).select(
+        "region_key", "spell_start", "spell_end", "weeks", F.col("_peak.date").alias("peak_date"),
+        F.col("_peak.num_ili").alias("peak_ili"), "excess_ili",
+    )
+
+
+def weekly_case_forecast_backtest(cases_weekly: DataFrame, horizon: int = 4, basis_weeks: int = 8) -> DataFrame:
+    """Held-out accuracy of ``weekly_case_forecast``, per series and horizon.
+
+    Every week of a series is taken in turn as the last known week: the
+    forecast method is refitted on the ``basis_weeks`` weeks ending there (a
+    sliding window frame of regression aggregates) and compared with the
+    actual total of the Monday ``h`` weeks later, where the series has one.
+    ``mae`` is the mean absolute error and ``bias`` the mean of forecast
+    minus actual.
+    """
+    weeks = _weekly_by_monday(cases_weekly).withColumn(
+        "t", F.datediff("week_start", F.lit(settings.STUDY_START)) / 7.0
+    )
+    frame = Window.partitionBy("series").orderBy("week_start").rowsBetween(-(basis_weeks - 1), 0)
+    fits = weeks.select(
+        "series", "week_start", "t",
+        F.regr_slope("y", "t").over(frame).alias("slope"),
+        F.regr_intercept("y", "t").over(frame).alias("intercept"),
+        F.avg("y").over(frame).alias("y_mean"),
+    )
+    steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    trend = F.when(
+        F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * (F.col("t") + F.col("horizon"))
+    ).otherwise(F.col("y_mean"))
+    predicted = steps.select(
+        "series", F.col("horizon").cast("int").alias("horizon"),
+        F.date_add("week_start", 7 * F.col("horizon")).alias("target"),
+        F.greatest(trend, F.lit(0.0)).alias("forecast"),
+    )
+    actual = weeks.select("series", F.col("week_start").alias("target"), F.col("y").alias("actual"))
+    scored = predicted.join(actual, ["series", "target"])
+    err = F.col("forecast") - F.col("actual")
+    return scored.groupBy("series", "horizon").agg(
+        F.count(F.lit(1)).alias("cuts"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")
+    )

@@ -99,3 +99,47 @@ def test_approximate_quantiles_are_close_in_rank(spark, small_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_epidemic_spells_group_consecutive_flagged_weeks(spark):
+    start = dt.date(2020, 3, 1)
+    flags = [False, True, True, False, True, False, False, True, True, True]
+    counts = [10, 50, 70, 12, 40, 9, 8, 60, 90, 80]
+    rows = [(1, start + dt.timedelta(weeks=i), 202010 + i, counts[i], 10.0, 20.0, flags[i]) for i in range(10)]
+    rows.append((2, start, 202010, 5, 1.0, 2.0, True))
+    baseline = spark.createDataFrame(
+        rows, "region_key int, date date, week_id int, num_ili long, baseline double, threshold double, epidemic boolean"
+    )
+    got = sorted(tuple(r) for r in analysis.ili_epidemic_spells(baseline).collect())
+    def wk(i):
+        return start + dt.timedelta(weeks=i)
+
+    assert got == [
+        (1, wk(1), wk(2), 2, wk(2), 70, 100.0),
+        (1, wk(4), wk(4), 1, wk(4), 40, 30.0),
+        (1, wk(7), wk(9), 3, wk(8), 90, 200.0),
+        (2, start, start, 1, start, 5, 4.0),
+    ]
+
+
+def test_forecast_backtest_matches_refitting_at_every_cut(spark):
+    monday = dt.date(2020, 3, 2)
+    ys = [100, 120, 90, 150, 160, 140, 200, 210, 190, 250, 240, 300]
+    rows = [("A", int((monday + dt.timedelta(weeks=i)).strftime("%Y%W")), y) for i, y in enumerate(ys)]
+    weekly = spark.createDataFrame(rows, "series string, week_id int, weekly_cases long")
+    got = {r.horizon: r for r in analysis.weekly_case_forecast_backtest(weekly).collect()}
+    ts = [((monday + dt.timedelta(weeks=i)) - dt.date(2020, 3, 1)).days / 7.0 for i in range(len(ys))]
+    for h in range(1, 5):
+        errs = []
+        for cut in range(len(ys) - h):
+            lo = max(0, cut - 7)
+            x, y = np.array(ts[lo:cut + 1]), np.array(ys[lo:cut + 1], dtype=float)
+            if len(x) >= 2:
+                slope, intercept = np.polyfit(x, y, 1)
+                f = max(intercept + slope * (ts[cut] + h), 0.0)
+            else:
+                f = float(y.mean())
+            errs.append(f - ys[cut + h])
+        assert got[h].cuts == len(errs)
+        assert math.isclose(got[h].mae, float(np.mean(np.abs(errs))), rel_tol=1e-9)
+        assert math.isclose(got[h].bias, float(np.mean(errs)), rel_tol=1e-9)

@@ -1,6 +1,6 @@
 """Column expressions: week calendars, unit conversions, seasons and labels."""
 
-from epiroll.functions.calendar import month_label, season_of, season_start_of
+from epiroll.functions.calendar import month_label, month_spine, season_of, season_start_of
 from epiroll.functions.units import celsius_to_fahrenheit, nan_to_null, thousands_label
 from epiroll.functions.weeks import (
     epiweek,
@@ -18,6 +18,7 @@ __all__ = [
     "epiweek_start",
     "epiweek_sunday",
     "month_label",
+    "month_spine",
     "monday_week_id",
     "nan_to_null",
     "normalize_date",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiroll import settings
@@ -66,3 +66,16 @@ def month_label(
         m.between(F.lit(start), F.lit(end)),
         F.when(quarter_month, F.date_format(m, "MMM yyyy")).otherwise(F.lit("")),
     )
+
+
+def month_spine(spark: SparkSession, start: dt.date = settings.STUDY_START, end: dt.date = settings.STUDY_END) -> DataFrame:
+    """Calendar dimension: every month start within ``[start, end]`` with its axis label.
+
+    The rows come from a ``sequence`` over the range (37 for the default
+    study range), so the dimension is a fixed, small table.
+    """
+    months = spark.range(1).select(
+        F.explode(F.sequence(F.trunc(F.lit(start), "MM"), F.lit(end), F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    kept = months.filter(F.col("month_start") >= F.lit(start))
+    return kept.select("month_start", month_label("month_start", start, end).alias("month_label"))

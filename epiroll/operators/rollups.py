@@ -82,3 +82,12 @@ def weekly_ili_total(ili_weekly: DataFrame) -> DataFrame:
 def row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key value."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def order_by_week(df: DataFrame, keys: Sequence[str] = (), week: str = "week_id") -> DataFrame:
+    """Rows in ascending key and week order, for presentation.
+
+    A global sort is a range-partitioned shuffle, so jobs leave their output
+    unordered and a caller sorts once, at the very end, when it needs order.
+    """
+    return df.orderBy(*keys, week)

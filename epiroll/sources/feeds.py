@@ -49,15 +49,20 @@ def read_weather(rows: DataFrame) -> DataFrame:
     """Landed weather rows with NaN temperatures as NULL and ``time`` renamed ``date``.
 
     One output row per input row, exact copies included; codes pass unchanged.
+    A temperature column the feed lacks is read as NULL.
     """
+    def reading(name: str):
+        present = name in rows.columns
+        return (nan_to_null(name) if present else F.lit(None).cast("double")).alias(name)
+
     return spread(rows, ["location", "time"]).select(
         "feed_file",
         "pos",
         "location",
         F.col("time").alias("date"),
-        nan_to_null("tavg").alias("tavg"),
-        nan_to_null("tmin").alias("tmin"),
-        nan_to_null("tmax").alias("tmax"),
+        reading("tavg"),
+        reading("tmin"),
+        reading("tmax"),
         "landed_at",
     )
 

@@ -143,3 +143,27 @@ def test_labels(spark):
     assert len(labels) == 37 and sum(1 for x in labels if x) == 13
     assert labels[0] == "Mar 2020" and labels[-1] == "Mar 2023"
     assert spark.range(1).select(month_label(F.lit(D(2020, 2, 10))).alias("l")).first().l is None
+
+
+def test_month_spine(spark):
+    from epiroll.functions import month_spine
+
+    rows = month_spine(spark).collect()
+    assert len(rows) == 37 and sum(1 for r in rows if r.month_label) == 13
+    assert month_spine(spark, D(2020, 3, 15), D(2020, 3, 20)).count() == 0
+
+
+def test_a_missing_temperature_column_reads_as_null(spark):
+    landed = spark.createDataFrame(
+        [("wx/a.csv", 0, "st-1", D(2020, 3, 2), 1.0, dt.datetime(2020, 4, 1))],
+        "feed_file string, pos int, location string, time date, tavg double, landed_at timestamp_ntz",
+    )
+    row = feeds.read_weather(landed).first()
+    assert (row.tavg, row.tmin, row.tmax) == (1.0, None, None)
+
+
+def test_order_by_week(spark):
+    from epiroll.operators.rollups import order_by_week
+
+    df = spark.createDataFrame([("b", 202010), ("a", 202012), ("a", 202001)], "series string, week_id int")
+    assert [tuple(r) for r in order_by_week(df, ["series"]).collect()] == [("a", 202001), ("a", 202012), ("b", 202010)]

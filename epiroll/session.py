@@ -65,8 +65,12 @@ def spread(df: DataFrame, keys=(), min_partitions: int | None = None) -> DataFra
     unlike a round-robin split.  A large input already has many splits and
     passes unchanged, with no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) leave the input as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
 

@@ -132,21 +132,25 @@ def run_load(
     load_id: int | None = None,
     on_step: StepHook | None = None,
     quarantine: dict[str, DataFrame] | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """Run one load of ``source`` and return the ledger rows it appended.
 
     ``load_id`` defaults to the next number after the last committed load; a
-    load given a number that is already committed is not run again.
+    load given a number that is already committed is not run again, and
+    neither is a load whose ``tag`` (say, a stream's micro-batch) committed.
     ``on_step`` is called after each of the 'quarantine', 'daily', 'weekly',
     'ledger' and 'commit' writes.  ``quarantine`` maps reject tables to rows to record with the load.
     """
     store.ensure_tables()
     committed = store.committed_load()
     ledger_cols = ["dataset", "run_no", "rows_before", "rows_after", "rows_added", "weekly_rows"]
-    if load_id is None:
-        load_id = committed + 1
-    elif store.is_committed(load_id):
-        return store.partition("load_ledger", load_id).select(*ledger_cols)
+    done = store.load_tagged(tag) if tag else None
+    if done is None and load_id is not None and store.is_committed(load_id):
+        done = load_id
+    if done is not None:
+        return store.partition("load_ledger", done).select(*ledger_cols)
+    load_id = committed + 1 if load_id is None else load_id
     hook = on_step or (lambda step, n: None)
     written = list(quarantine or {})
 
@@ -210,7 +214,7 @@ def run_load(
     store.write("load_ledger", ledger_rows, load_id)
     hook("ledger", load_id)
     written += [spec.daily_table, "load_ledger"] + ([spec.weekly_table] if spec.weekly_table else [])
-    store.commit(load_id, written)
+    store.commit(load_id, written, tag=tag)
     hook("commit", load_id)
     return store.partition("load_ledger", load_id).select(*ledger_cols)
 

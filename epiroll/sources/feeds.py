@@ -87,14 +87,20 @@ def weather_orphans(rows: DataFrame, places: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cases
 
 
-def _parsed_docs(docs: DataFrame) -> DataFrame:
-    """Documents with ``_loadable`` and the parsed ``_elems`` array.
+# Schema for telling loadable bodies apart: the parser still reads every token,
+# but builds no element arrays.
+_VALIDITY_SCHEMA = T.StructType([T.StructField("_corrupt_record", T.StringType())])
+
+
+def _parsed_docs(docs: DataFrame, with_elements: bool = True) -> DataFrame:
+    """Documents with ``_loadable`` and, if asked, the parsed ``_elems`` array.
 
     The body is parsed once per document into one column; loadability and the
     element array are both read from it.
     """
+    schema = CASE_DOC_SCHEMA if with_elements else _VALIDITY_SCHEMA
     parsed = F.from_json(
-        F.col("body"), CASE_DOC_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     )
     status_ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
     is_object = F.ltrim(F.col("body")).startswith("{")
@@ -102,12 +108,13 @@ def _parsed_docs(docs: DataFrame) -> DataFrame:
     loadable = F.coalesce(
         status_ok & F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull(), F.lit(False)
     )
-    return with_doc.select(*docs.columns, loadable.alias("_loadable"), F.col("_doc.actualsTimeseries").alias("_elems"))
+    extra = [F.col("_doc.actualsTimeseries").alias("_elems")] if with_elements else []
+    return with_doc.select(*docs.columns, loadable.alias("_loadable"), *extra)
 
 
 def loadable_docs(docs: DataFrame) -> DataFrame:
     """Documents fetched with status 200 whose body parses as a JSON object."""
-    return _parsed_docs(docs).filter("_loadable").drop("_loadable", "_elems")
+    return _parsed_docs(docs, with_elements=False).filter("_loadable").drop("_loadable")
 
 
 def read_case_feed(docs: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def read_case_feed(docs: DataFrame) -> DataFrame:
 def case_feed_rejects(docs: DataFrame) -> DataFrame:
     """Documents that cannot be loaded: ``reason`` is 'status' or 'malformed'."""
     return (
-        _parsed_docs(docs)
+        _parsed_docs(docs, with_elements=False)
         .filter(~F.col("_loadable"))
         .select(
             "doc_id",

@@ -72,6 +72,37 @@ def weekly_temperature(
     )
 
 
+TEMPERATURES = ("tavg", "tmin", "tmax")
+
+
+def temperature_sums(days: DataFrame, keys: Sequence[str], week: Column, week_name: str = "week_id") -> DataFrame:
+    """Per key and week: the sum and count of each Fahrenheit reading (NULLs skipped).
+
+    Sums and counts add up across batches of new days, so a weekly mean can
+    be maintained without reading the days already rolled up.
+    """
+    sums = []
+    for c in TEMPERATURES:
+        f = celsius_to_fahrenheit(c)
+        sums += [F.sum(f).alias(f"{c}_sum"), F.count(f).alias(f"{c}_n")]
+    return days.groupBy(*keys, week.alias(week_name)).agg(*sums)
+
+
+def merge_temperature_sums(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up sums and counts of the same key and week."""
+    return parts.groupBy(*keys).agg(
+        *[agg for c in TEMPERATURES for agg in (F.sum(f"{c}_sum").alias(f"{c}_sum"), F.sum(f"{c}_n").alias(f"{c}_n"))]
+    )
+
+
+def temperature_means(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Weekly means from sums and counts; NULL where a reading had no values."""
+    return sums.select(
+        *keys,
+        *[F.when(F.col(f"{c}_n") > 0, F.col(f"{c}_sum") / F.col(f"{c}_n")).alias(f"{c}_f") for c in TEMPERATURES],
+    )
+
+
 def weekly_ili_total(ili_weekly: DataFrame) -> DataFrame:
     """Sum of stored ILI counts and stored rows per region key and week id."""
     return ili_weekly.groupBy("region_key", "week_id").agg(

@@ -19,7 +19,7 @@ per station -- so any number of datasets advance together in one set of jobs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from epiroll import settings
 from epiroll.functions import monday_week_id
 from epiroll.operators.keyed import insert_if_absent
-from epiroll.operators.rollups import in_date_range, weekly_temperature
+from epiroll.operators.rollups import in_date_range, merge_temperature_sums, temperature_means, temperature_sums
 from epiroll.plans import daily
 from epiroll.sources import feeds
 from epiroll.sources.store import LOAD_ID, MissingTablesError, TableStore
@@ -46,29 +46,38 @@ class LoadSpec:
     values: tuple[str, ...]
     dataset_of: Callable[[DataFrame], Column]
     weekly_table: str | None = None
-    refresh: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    refresh: Callable[[TableStore, int, int, DataFrame], Iterator[tuple[str, DataFrame]]] | None = None
     single_dataset: str | None = None
 
 
-def _refresh_weather(all_days: DataFrame, new_days: DataFrame) -> DataFrame:
-    """Weekly means of the (location, week) groups that received new in-range days."""
-    if all_days is new_days:
-        return daily.weather_weekly(new_days)
-    touched = in_date_range(new_days).select("location", monday_week_id("date").alias("week_id")).distinct()
-    days = all_days.withColumn("week_id", monday_week_id("date")).join(touched, ["location", "week_id"], "left_semi")
-    return daily.weather_weekly_columns(weekly_temperature(days, ("location",), week=F.col("week_id")))
+def _refresh_weather(store: TableStore, committed: int, load_id: int, new_days: DataFrame):
+    """Weekly means of the (location, week) groups that received new in-range days.
+
+    Daily rows are insert-only, so a week's sums and counts only grow: the
+    new days' sums are added to the stored sums of the weeks they touch, and
+    the days already rolled up are never read again.
+    """
+    keys = ["location", "week_id"]
+    sums = temperature_sums(in_date_range(new_days), ["location"], monday_week_id("date"))
+    if store.visible_loads("weather_weekly_sums", committed):
+        stored = store.read("weather_weekly_sums", upto=committed).join(sums.select(*keys), keys, "left_semi")
+        sums = merge_temperature_sums(sums.unionByName(stored), keys)
+    yield "weather_weekly_sums", sums
+    yield "weather_weekly", temperature_means(store.partition("weather_weekly_sums", load_id), keys)
 
 
-def _refresh_cases(all_days: DataFrame, new_days: DataFrame) -> DataFrame:
+def _refresh_cases(store: TableStore, committed: int, load_id: int, new_days: DataFrame):
     """Weekly new cases of every series that received new days.
 
     A late day changes its own week and the week of the next observed day,
-    which may lie in the next year, so the whole series is differenced again.
+    which may lie in the next year, so each touched series is differenced
+    again over its stored days (at most one row per calendar day).
     """
-    if all_days is new_days:
-        return daily.cases_weekly(new_days)
-    touched = new_days.select("series").distinct()
-    return daily.cases_weekly(all_days.join(touched, "series", "left_semi"))
+    days = new_days
+    if store.visible_loads("cases_daily", committed):
+        touched = new_days.select("series").distinct()
+        days = store.read("cases_daily", upto=committed, include=load_id).join(touched, "series", "left_semi")
+    yield "cases_weekly", daily.cases_weekly(days)
 
 
 def weather_spec(dataset: str | None = "weather") -> LoadSpec:
@@ -184,12 +193,9 @@ def run_load(
 
     weekly_counts = None
     if spec.weekly_table:
-        if store.visible_loads(spec.daily_table, committed):
-            weekly_rows_new = spec.refresh(store.read(spec.daily_table, upto=committed, include=load_id), new_part)
-        else:
-            # First load into the table: every week is new, nothing to merge with.
-            weekly_rows_new = spec.refresh(new_part, new_part)
-        store.write(spec.weekly_table, weekly_rows_new, load_id)
+        for table, rows in spec.refresh(store, committed, load_id, new_part):
+            store.write(table, rows, load_id)
+            written.append(table)
         hook("weekly", load_id)
         weekly = store.read(spec.weekly_table, upto=committed, include=load_id)
         weekly_counts = weekly.groupBy(spec.dataset_of(weekly).alias("dataset")).agg(
@@ -213,7 +219,7 @@ def run_load(
     )
     store.write("load_ledger", ledger_rows, load_id)
     hook("ledger", load_id)
-    written += [spec.daily_table, "load_ledger"] + ([spec.weekly_table] if spec.weekly_table else [])
+    written += [spec.daily_table, "load_ledger"]
     store.commit(load_id, written, tag=tag)
     hook("commit", load_id)
     return store.partition("load_ledger", load_id).select(*ledger_cols)

@@ -20,6 +20,11 @@ def case_series(cases_weekly: DataFrame) -> DataFrame:
     return dated.filter((F.col("weekly_cases") > 0) & F.col("week_start").isNotNull())
 
 
+def for_region(df: DataFrame, region_key: int) -> DataFrame:
+    """Rows of one region key (a filter Spark pushes down to the scan)."""
+    return df.filter(F.col("region_key") == region_key)
+
+
 def ili_series(ili_weekly: DataFrame) -> DataFrame:
     """Positive weekly ILI totals per region key, dated by decoding the week id.
 

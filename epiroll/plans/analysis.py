@@ -25,7 +25,7 @@ from epiroll.functions import (
     week_id_to_monday,
 )
 from epiroll.operators.keyed import first_by_order, last_by_order
-from epiroll.operators.rollups import cumulative_to_daily, in_date_range, temperature_sums, weekly_new_cases
+from epiroll.operators.rollups import cumulative_to_daily, in_date_range, weekly_new_cases
 
 # ---------------------------------------------------------------- weekly rollups
 
@@ -65,8 +65,12 @@ def case_corrections(daily_cases: DataFrame) -> DataFrame:
 
 
 def _station_week_sums(weather_daily: DataFrame, week_col, week_name: str) -> DataFrame:
-    """Per station and week: sums and counts of each Fahrenheit reading."""
-    return temperature_sums(weather_daily, ["location"], week_col, week_name)
+    """Per station and week: sums and counts of each Fahrenheit reading (sums in double)."""
+    sums = []
+    for c in ("tavg", "tmin", "tmax"):
+        f = celsius_to_fahrenheit(c)
+        sums += [F.sum(f).alias(f"{c}_sum"), F.count(f).alias(f"{c}_n")]
+    return weather_daily.groupBy("location", week_col.alias(week_name)).agg(*sums)
 
 
 def _station_regions(places: DataFrame) -> DataFrame:

@@ -73,21 +73,23 @@ def weekly_temperature(
 
 
 TEMPERATURES = ("tavg", "tmin", "tmax")
-SUM_TYPE = "decimal(38,8)"
+MICRO = 1_000_000
 
 
 def temperature_sums(days: DataFrame, keys: Sequence[str], week: Column, week_name: str = "week_id") -> DataFrame:
     """Per key and week: the sum and count of each Fahrenheit reading (NULLs skipped).
 
     Sums and counts add up across batches of new days, so a weekly mean can
-    be maintained without reading the days already rolled up.  The sums are
-    exact decimals, so they do not depend on the order rows are added in: a
-    week gets the same mean however its days were batched.
+    be maintained without reading the days already rolled up.  Readings are
+    summed as whole millionths of a degree in 64-bit integers, so the sums
+    do not depend on the order rows are added in (a week gets the same mean
+    however its days were batched) and stay in fixed-width aggregation
+    buffers.  Readings with up to six decimals are represented exactly.
     """
     sums = []
     for c in TEMPERATURES:
-        f = (F.col(c).cast(SUM_TYPE) * 9 / 5 + 32).cast(SUM_TYPE)
-        sums += [F.sum(f).cast(SUM_TYPE).alias(f"{c}_sum"), F.count(f).alias(f"{c}_n")]
+        micro = F.round(celsius_to_fahrenheit(c) * MICRO).cast("long")
+        sums += [F.sum(micro).alias(f"{c}_sum"), F.count(micro).alias(f"{c}_n")]
     return days.groupBy(*keys, week.alias(week_name)).agg(*sums)
 
 
@@ -95,7 +97,7 @@ def merge_temperature_sums(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up sums and counts of the same key and week."""
     return parts.groupBy(*keys).agg(
         *[agg for c in TEMPERATURES
-          for agg in (F.sum(f"{c}_sum").cast(SUM_TYPE).alias(f"{c}_sum"), F.sum(f"{c}_n").alias(f"{c}_n"))]
+          for agg in (F.sum(f"{c}_sum").alias(f"{c}_sum"), F.sum(f"{c}_n").alias(f"{c}_n"))]
     )
 
 
@@ -103,7 +105,8 @@ def temperature_means(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Weekly means from sums and counts; NULL where a reading had no values."""
     return sums.select(
         *keys,
-        *[F.when(F.col(f"{c}_n") > 0, (F.col(f"{c}_sum") / F.col(f"{c}_n")).cast("double")).alias(f"{c}_f")
+        *[F.when(F.col(f"{c}_n") > 0,
+                 F.col(f"{c}_sum").cast("double") / (F.col(f"{c}_n").cast("double") * MICRO)).alias(f"{c}_f")
           for c in TEMPERATURES],
     )
 

@@ -185,9 +185,9 @@ def run_load(
     batch = _offered(src, active, spec, trial_runs, slice_size)
     months = None
     if store.visible_loads(spec.daily_table, committed):
-        # Only the months the batch touches can hold its keys; there are at most
-        # a few dozen months in the calendar span, so the list is small.
-        months = [r[0] for r in batch.select(F.trunc("date", "MM")).distinct().collect()]
+        # Only the months the source touches can hold its keys; there are at
+        # most a few dozen months in the calendar span, so the list is small.
+        months = [r[0] for r in source.select(F.trunc("date", "MM")).distinct().collect()]
     stored_days = store.read(spec.daily_table, upto=committed, months=months)
     new_rows = insert_if_absent(stored_days, batch, spec.keys, spec.order, spec.values)
     store.write(spec.daily_table, new_rows, load_id)

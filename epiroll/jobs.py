@@ -378,6 +378,10 @@ def cases_ili_weekly(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def case_ili_lag_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analysis.case_ili_lag_correlation(cases_ili_weekly(spark, input_dir))
+
+
 def season_temperature(spark: SparkSession, input_dir: str) -> DataFrame:
     return analysis.season_temperature(_weather_daily(spark, input_dir))
 

@@ -436,3 +436,30 @@ def weekly_case_forecast_backtest(cases_weekly: DataFrame, horizon: int = 4, bas
     return scored.groupBy("series", "horizon").agg(
         F.count(F.lit(1)).alias("cuts"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")
     )
+
+
+def case_ili_lag_correlation(cases_ili: DataFrame, max_lag_weeks: int = 4) -> DataFrame:
+    """Per region and lag, the correlation of weekly new cases with ILI counts ``lag`` weeks later.
+
+    Input rows are ``cases_ili_weekly`` (region, epiweek Sunday, num_ili,
+    new_cases).  For lag ``k`` the new cases of a week are paired with the ILI
+    count of the week starting ``7 k`` days later, by an equi-join on
+    ``(region, date)``; both sides hold one row per region and week.  ``r`` is
+    the sample Pearson correlation, NULL with fewer than three pairs or no
+    variance on either side.
+    """
+    cases = cases_ili.filter(F.col("new_cases").isNotNull()).select(
+        "region", "date", F.col("new_cases").cast("double").alias("x"),
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag_weeks))).alias("lag_weeks"),
+    ).withColumn("ili_date", F.date_add("date", 7 * F.col("lag_weeks")))
+    ili = cases_ili.filter(F.col("num_ili").isNotNull()).select(
+        "region", F.col("date").alias("ili_date"), F.col("num_ili").cast("double").alias("y")
+    )
+    pairs = cases.join(ili, ["region", "ili_date"])
+    stats = pairs.groupBy("region", "lag_weeks").agg(
+        F.count(F.lit(1)).alias("weeks"), F.corr("x", "y").alias("r"),
+        F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"),
+    )
+    ok = (F.col("weeks") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return stats.select("region", F.col("lag_weeks").cast("int").alias("lag_weeks"), "weeks",
+                        F.when(ok, F.col("r")).alias("r"))

@@ -143,3 +143,19 @@ def test_forecast_backtest_matches_refitting_at_every_cut(spark):
         assert got[h].cuts == len(errs)
         assert math.isclose(got[h].mae, float(np.mean(np.abs(errs))), rel_tol=1e-9)
         assert math.isclose(got[h].bias, float(np.mean(errs)), rel_tol=1e-9)
+
+
+def test_lag_correlation_pairs_cases_with_later_ili(spark):
+    start = dt.date(2020, 3, 1)
+    rng = np.random.default_rng(3)
+    cases = rng.integers(0, 1000, 30).astype(float)
+    ili = np.concatenate([rng.integers(0, 50, 2), cases[:-2] * 2 + rng.integers(0, 20, 28)])
+    rows = [("mi", start + dt.timedelta(weeks=i), int(ili[i]), int(cases[i])) for i in range(30)]
+    rows.append(("mi", start + dt.timedelta(weeks=30), None, 5))
+    df = spark.createDataFrame(rows, "region string, date date, num_ili long, new_cases long")
+    got = {r.lag_weeks: r for r in analysis.case_ili_lag_correlation(df).collect()}
+    for k in range(5):
+        x, y = cases[: 30 - k], ili[k:30]
+        assert got[k].weeks == 30 - k
+        assert math.isclose(got[k].r, float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-9)
+    assert max(got, key=lambda k: got[k].r) == 2

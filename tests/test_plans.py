@@ -16,7 +16,7 @@ NOT_WRITING = [
     "epiweek_new_cases", "weekly_temperature_by_region", "ili_temperature_weekly", "ili_temperature_correlation",
     "ili_temperature_regression", "cases_ili_weekly", "season_temperature", "approx_weekly_stations",
     "approx_temperature_quantiles", "approx_case_quantiles", "weekly_case_forecast", "ili_seasonal_baseline",
-    "ili_epidemic_spells", "weekly_case_forecast_backtest",
+    "ili_epidemic_spells", "weekly_case_forecast_backtest", "case_ili_lag_correlation",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

@@ -465,12 +465,26 @@ SELECT region, count(*) AS weeks,
        CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM paired GROUP BY region"""
 
+_CASES_ILI = f"""{_CASES_DAILY}, {_daily_from('cases_daily')}, {_ILI_WEEKLY},
+cases_ili AS (
+    SELECT r.region, i.date, i.num_ili, CAST(sum(c.daily_cases) AS BIGINT) AS new_cases
+    FROM ili_weekly i JOIN region_codes r ON i.region_key = r.region_key
+    LEFT JOIN daily_cases c ON c.series = r.case_series AND c.date BETWEEN i.date AND i.date + 6
+    WHERE r.case_series IS NOT NULL GROUP BY r.region, i.date, i.num_ili)"""
+
 CASES_ILI_WEEKLY = f"""
-WITH {_CASES_DAILY}, {_daily_from('cases_daily')}, {_ILI_WEEKLY}
-SELECT r.region, i.date, i.num_ili, CAST(sum(c.daily_cases) AS BIGINT) AS new_cases
-FROM ili_weekly i JOIN region_codes r ON i.region_key = r.region_key
-LEFT JOIN daily_cases c ON c.series = r.case_series AND c.date BETWEEN i.date AND i.date + 6
-WHERE r.case_series IS NOT NULL GROUP BY r.region, i.date, i.num_ili"""
+WITH {_CASES_ILI} SELECT * FROM cases_ili"""
+
+CASE_ILI_LAG_CORRELATION = f"""
+WITH {_CASES_ILI},
+pairs AS (
+    SELECT c.region, l.lag_weeks, CAST(c.new_cases AS DOUBLE) AS x, CAST(i.num_ili AS DOUBLE) AS y
+    FROM cases_ili c, unnest(range(0, 5)) AS l(lag_weeks)
+    JOIN cases_ili i ON i.region = c.region AND i.date = c.date + CAST(7 * l.lag_weeks AS INTEGER)
+    WHERE c.new_cases IS NOT NULL AND i.num_ili IS NOT NULL)
+SELECT region, CAST(lag_weeks AS INTEGER) AS lag_weeks, count(*) AS weeks,
+       CASE WHEN count(*) >= 3 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(y, x) END AS r
+FROM pairs GROUP BY region, lag_weeks"""
 
 SEASON_TEMPERATURE = f"""
 WITH {_WEATHER_DAILY}, {_SEASONS}

@@ -9,11 +9,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiroll.llm import exact_dedup, mixing, packing, quality_rules, simhash
-from epiroll.llm.text import table
+from epiroll.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, simhash, toxicity
+from epiroll.llm.labelled import labelled_texts
+from epiroll.llm.text import remainder_of_id, table
 from epiroll.session import shared_dir
 
 
@@ -59,3 +60,29 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's pieces in sequences of at most 2048 tokens."""
     return packing.packed(table(spark, input_dir, "documents"), tokenizer_file())
+
+
+#: Labelled rows that the classifiers are fitted on, at most.
+TOXICITY_ROWS = 6_000
+QUALITY_ROWS = 3_000
+#: A document counts as toxic, or as good, from this score.
+THRESHOLD = 0.3
+
+
+def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels, by id, is held out of training."""
+    docs, held_out = table(spark, input_dir, "documents"), remainder_of_id("doc_id", 4) == 2
+    texts = labelled_texts(docs, table(spark, input_dir, "labels"), "toxic", ~held_out, TOXICITY_ROWS)
+    return _scored(docs, held_out, toxicity.fit(texts).score(docs.text))
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels, by id, is held out of training."""
+    docs, held_out = table(spark, input_dir, "documents"), remainder_of_id("doc_id", 5) == 0
+    texts = labelled_texts(docs, table(spark, input_dir, "labels"), "quality", ~held_out, QUALITY_ROWS)
+    return _scored(docs, held_out, quality_classifier.fit(texts).score(docs.text))

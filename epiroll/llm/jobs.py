@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiroll.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, simhash, toxicity
+from epiroll.llm import exact_dedup, mixing, packing, page_text, quality_classifier, quality_rules, simhash, toxicity
 from epiroll.llm.labelled import labelled_texts
 from epiroll.llm.text import remainder_of_id, table
 from epiroll.session import shared_dir
@@ -86,3 +86,9 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     docs, held_out = table(spark, input_dir, "documents"), remainder_of_id("doc_id", 5) == 0
     texts = labelled_texts(docs, table(spark, input_dir, "labels"), "quality", ~held_out, QUALITY_ROWS)
     return _scored(docs, held_out, quality_classifier.fit(texts).score(docs.text))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = page_text.main_texts(table(spark, input_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -12,7 +12,7 @@ adds to the class scores, and scoring a text is a sum over its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
@@ -27,18 +27,8 @@ from epiroll.llm.text import words_of
 
 BUCKETS = 1 << 17
 NGRAMS = (3, 4)
-_KNOWN_WORDS = 300_000
-
-
-def rows_of(word: bytes) -> list[int]:
-    """Table rows of a word and of its n-grams, its ends marked; words over 40 bytes have the n-grams of their ends."""
-    marked = b"<" + word + b">"
-    if len(marked) > 42:
-        marked = marked[:21] + marked[-21:]
-    grams = [marked[k:k + n] for n in NGRAMS for k in range(len(marked) - n + 1)]
-    return [xxhash.xxh32_intdigest(part) % BUCKETS for part in [b"=" + word, *grams]]
-
-
+#: Words turned into table rows at once, to bound the memory of a very long text.
+_CHUNK = 1 << 18
 #: Table row of every pair of equal neighbouring words.
 SAME = xxhash.xxh32_intdigest(b"same word again") % BUCKETS
 
@@ -48,6 +38,24 @@ def repeats(words: list[bytes]) -> int:
     return sum(map(eq, words, islice(words, 1, None)))
 
 
+def table_rows(words: list[bytes]) -> Iterator[np.ndarray]:
+    """Table rows of a text's words, of their n-grams with a space as end mark, and of repeated words, in parts."""
+    for at in range(0, len(words), _CHUNK):
+        part = words[at:at + _CHUNK]
+        yield np.fromiter(map(xxhash.xxh32_intdigest, part), np.uint32, len(part)) % BUCKETS
+        data = np.frombuffer(b" " + b" ".join(part) + b" ", dtype=np.uint8)
+        letter = data != 32
+        for n in NGRAMS:
+            count = len(data) - n + 1
+            code, inside = np.zeros(max(count, 0), dtype=np.uint32), np.ones(max(count, 0), dtype=bool)
+            for k in range(n) if count > 0 else ():
+                code = code * np.uint32(257) + data[k:k + count]
+                if 0 < k < n - 1:
+                    inside &= letter[k:k + count]
+            yield (code[inside] * np.uint32(2654435761)) >> np.uint32(15)
+    yield np.full(repeats(words), SAME, dtype=np.uint32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``gains``: what each table row adds to the logit of class 1; ``bias``: the logit of an empty text."""
@@ -57,19 +65,13 @@ class QualityModel:
 
     def scores(self, texts: Iterable[str | None]) -> list[float]:
         """Probability of class 1 for each text."""
-        known: dict[bytes, complex] = {}  # sum of gains and, as imaginary part, number of rows
         logits = []
         for text in texts:
-            words = words_of(text)
-            for word in set(words):
-                if word not in known:
-                    rows = rows_of(word)
-                    known[word] = complex(self.gains[rows].sum(), len(rows))
-            again = repeats(words)
-            total = sum(map(known.__getitem__, words)) + complex(again * self.gains[SAME], again)
-            logits.append(self.bias + (total.real / total.imag if words else 0.0))
-            if len(known) > _KNOWN_WORDS:
-                known.clear()
+            total = count = 0
+            for rows in table_rows(words_of(text)):
+                total += self.gains[rows].sum()
+                count += len(rows)
+            logits.append(self.bias + total / max(count, 1))
         return (1 / (1 + np.exp(-np.clip(logits, -30, 30)))).tolist()
 
     def score(self, text: Column) -> Column:
@@ -95,17 +97,10 @@ def fit(texts: Sequence[tuple[str, int]], size: int = 8, epochs: int = 8, rate:
     labels = np.array([label for _, label in texts], dtype=np.int64)
     shares = (np.bincount(labels, minlength=2) + 0.5) / (len(labels) + 1)
     bias = np.log(shares).astype(np.float32)
-    known: dict[bytes, np.ndarray] = {}
     documents = []
     for text, _ in texts:
-        words = words_of(text)
-        for word in words:
-            if word not in known:
-                known[word] = np.array(rows_of(word), dtype=np.int32)
-        again = np.full(repeats(words), SAME, dtype=np.int32)
-        rows, times = np.unique(np.concatenate([again, *map(known.__getitem__, words)]), return_counts=True)
+        rows, times = np.unique(np.concatenate([*table_rows(words_of(text))]), return_counts=True)
         documents.append((rows, (times / max(times.sum(), 1)).astype(np.float32)))
-    known.clear()
     steps, step = epochs * -(-len(documents) // batch), 0
     for _ in range(epochs):
         for chosen in np.array_split(draw.permutation(len(documents)), -(-len(documents) // batch)) if documents else []:

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiroll.llm import exact_dedup, mixing, packing, page_text, quality_classifier, quality_rules, simhash, toxicity
+from epiroll.llm import exact_dedup, katz, mixing, packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, toxicity
 from epiroll.llm.labelled import labelled_texts
 from epiroll.llm.text import remainder_of_id, table
 from epiroll.session import shared_dir
@@ -92,3 +92,13 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = page_text.main_texts(table(spark, input_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What stays of every document without its passages of 200 bytes or more that occur elsewhere."""
+    return repeated_text.without_repeats(table(spark, input_dir, "documents"), length=200).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of all but the held-out seventh, by id."""
+    return katz.scored(table(spark, input_dir, "documents"), remainder_of_id("doc_id", 7) == 2)

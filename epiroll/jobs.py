@@ -45,6 +45,10 @@ def _cases_weekly(spark, input_dir):
     return daily.cases_weekly(_cases_daily(spark, input_dir))
 
 
+def _complete_case_weeks(spark, input_dir):
+    return analysis.complete_weeks(_cases_weekly(spark, input_dir), _daily_cases(spark, input_dir))
+
+
 def _ili_weekly(spark, input_dir):
     return daily.ili_weekly(_t(spark, input_dir, "ili_envelopes"), _t(spark, input_dir, "region_codes"))
 
@@ -128,7 +132,7 @@ def weather_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     store = _store(spark, "weather_orphans")
     store.ensure_tables(["weather_orphans", "load_commits"])
     orphans = feeds.weather_orphans(_t(spark, input_dir, "weather_rows"), _t(spark, input_dir, "places"))
-    load_id = store.committed_load() + 1
+    load_id = store.next_load()
     store.write("weather_orphans", orphans, load_id)
     store.commit(load_id, ["weather_orphans"])
     return store.read("weather_orphans")
@@ -206,6 +210,17 @@ def load_all(spark: SparkSession, input_dir: str) -> DataFrame:
     return _loaded_store(spark, input_dir, "load_all").read("load_ledger")
 
 
+def catch_up_load(spark: SparkSession, input_dir: str, until: dt.datetime = dt.datetime(2022, 1, 1)) -> DataFrame:
+    """Load what had arrived before ``until``, then everything; returns the report rows of both loads."""
+    store = _store(spark, "catch_up_load")
+    feeds_by_arrival = (("weather_rows", "landed_at"), ("case_docs", "fetched_at"), ("ili_envelopes", "requested_at"))
+    whole = [_t(spark, input_dir, name) for name, _ in feeds_by_arrival]
+    early = [rows.filter(F.col(arrival) < F.lit(until)) for rows, (_, arrival) in zip(whole, feeds_by_arrival)]
+    for arrived in (early, whole):
+        loading.load_all(store, *arrived, _t(spark, input_dir, "region_codes"))
+    return store.read("load_ledger")
+
+
 def audit_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Full load, then the check of the tables the report needs."""
     return loading.audit_tables(_loaded_store(spark, input_dir, "audit_tables"))
@@ -239,18 +254,32 @@ def _report(spark, input_dir):
 
 
 def seasonal_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Full load, table check, then the report written to the store and read back."""
-    store = _loaded_store(spark, input_dir, "seasonal_report")
+    """Load of cases and ILI, table check, then the report written to the store and read back."""
+    store = _store(spark, "seasonal_report")
+    codes = _t(spark, input_dir, "region_codes")
+    loading.load_cases(store, _t(spark, input_dir, "case_docs"))
+    loading.load_ili(store, _t(spark, input_dir, "ili_envelopes"), codes)
     loading.audit_tables(store)
     report = reports.seasonal_report(
-        store.read("cases_weekly"), store.read("ili_weekly"), _t(spark, input_dir, "region_codes")
+        store.read("cases_weekly"), store.read("ili_weekly"), codes
     )
-    load_id = store.committed_load() + 1
+    load_id = store.next_load()
     store.write("seasonal_report", report, load_id)
     store.commit(load_id, ["seasonal_report"])
     return store.read("seasonal_report")
 
 
+def region_charts(spark: SparkSession, input_dir: str, region_key: int = 1) -> DataFrame:
+    """Weekly new cases and ILI totals of one region, cases first, in week order."""
+    return reports.region_charts(
+        case_series(spark, input_dir), ili_series(spark, input_dir), _t(spark, input_dir, "region_codes"), region_key)
+
+
+def weekly_incidence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly new cases per 100,000 residents of every series."""
+    return reports.weekly_incidence(_cases_weekly(spark, input_dir), _t(spark, input_dir, "population_estimates"))
+
+
 def season_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.season_summary(_report(spark, input_dir))
 
@@ -399,7 +428,7 @@ def approx_case_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def weekly_case_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    return analysis.weekly_case_forecast(_cases_weekly(spark, input_dir))
+    return analysis.weekly_case_forecast(_complete_case_weeks(spark, input_dir))
 
 
 def ili_seasonal_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -411,7 +440,7 @@ def ili_epidemic_spells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def weekly_case_forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
-    return analysis.weekly_case_forecast_backtest(_cases_weekly(spark, input_dir))
+    return analysis.weekly_case_forecast_backtest(_complete_case_weeks(spark, input_dir))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {

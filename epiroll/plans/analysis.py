@@ -250,6 +250,13 @@ def _weekly_by_monday(cases_weekly: DataFrame) -> DataFrame:
     return dated.groupBy("series", "week_start").agg(F.sum("weekly_cases").cast("double").alias("y"))
 
 
+def complete_weeks(cases_weekly: DataFrame, daily_new_cases: DataFrame) -> DataFrame:
+    """The weeks that a series covers to their Sunday; a week cut off by its last day looks like a collapse."""
+    last = daily_new_cases.groupBy("series").agg(F.max("date").alias("last_day"))
+    covered = F.date_add(week_id_to_monday("week_id"), 6) <= F.col("last_day")
+    return cases_weekly.join(last, "series").filter(covered).select(*cases_weekly.columns)
+
+
 def weekly_case_forecast(cases_weekly: DataFrame, horizon: int = 4, basis_weeks: int = 8) -> DataFrame:
     """Forecast the next ``horizon`` weeks of new cases per series.
 

@@ -9,8 +9,8 @@ replays exactly the same slice.
 Staging (``trial_runs``, ``slice_size``): runs 1 to ``trial_runs`` of a
 dataset each offer the ``slice_size`` source rows starting at the number of
 rows already stored; the next run offers every row; later runs are skipped.
-``trial_runs=0`` is a plain full load.  ``trial_runs=None`` removes the run
-limit, which is how arriving batches are loaded.
+Without staging (``trial_runs=None``) every load offers all its rows, and those
+already stored stay as they are.  A dataset that a load offers nothing has no run.
 
 A dataset is a label computed from the key columns of a table -- a literal
 such as ``'weather'`` for one counter per feed, or ``location`` for one counter
@@ -47,7 +47,6 @@ class LoadSpec:
     dataset_of: Callable[[DataFrame], Column]
     weekly_table: str | None = None
     refresh: Callable[[TableStore, int, int, DataFrame], Iterator[tuple[str, DataFrame]]] | None = None
-    single_dataset: str | None = None
 
 
 def _refresh_weather(store: TableStore, committed: int, load_id: int, new_days: DataFrame):
@@ -85,21 +84,20 @@ def weather_spec(dataset: str | None = "weather") -> LoadSpec:
     label = (lambda df: F.lit(dataset)) if dataset else (lambda df: F.col("location"))
     return LoadSpec(
         "weather_daily", daily.WEATHER_KEY, feeds.WEATHER_ORDER, daily.WEATHER_VALUES, label,
-        "weather_weekly", _refresh_weather, dataset,
+        "weather_weekly", _refresh_weather,
     )
 
 
 def cases_spec(dataset: str = "cases") -> LoadSpec:
     return LoadSpec(
         "cases_daily", daily.CASES_KEY, feeds.CASE_ORDER, ("cases",), lambda df: F.lit(dataset),
-        "cases_weekly", _refresh_cases, dataset,
+        "cases_weekly", _refresh_cases,
     )
 
 
 def ili_spec(dataset: str = "ili") -> LoadSpec:
     return LoadSpec(
         "ili_weekly", daily.ILI_KEY, feeds.ILI_ORDER, ("week_id", "num_ili"), lambda df: F.lit(dataset),
-        single_dataset=dataset,
     )
 
 
@@ -115,8 +113,6 @@ def _offered(source: DataFrame, active: DataFrame, spec: LoadSpec, trial_runs: i
     if trial_runs is None:
         return source.join(active.select("dataset"), "dataset", "left_semi")
     full = source.join(active.filter(F.col("runs") == trial_runs).select("dataset"), "dataset", "left_semi")
-    if trial_runs == 0:
-        return full
     # Trial slices only reach the first trial_runs * slice_size positions of a
     # dataset, so the numbering keeps just those; Spark applies the limit per
     # task before the shuffle, and a hot dataset never lands whole in one task.
@@ -136,18 +132,16 @@ def run_load(
     store: TableStore,
     spec: LoadSpec,
     source: DataFrame,
-    trial_runs: int | None = 0,
+    trial_runs: int | None = None,
     slice_size: int = settings.SLICE_SIZE,
-    load_id: int | None = None,
     on_step: StepHook | None = None,
     quarantine: dict[str, DataFrame] | None = None,
     tag: str | None = None,
 ) -> DataFrame:
     """Run one load of ``source`` and return the ledger rows it appended.
 
-    ``load_id`` defaults to the next number after the last committed load; a
-    load given a number that is already committed is not run again, and
-    neither is a load whose ``tag`` (say, a stream's micro-batch) committed.
+    A load gets a number that none before it has used, not even a stopped one.
+    One whose ``tag`` (say, a stream's micro-batch) has committed is not run again.
     ``on_step`` is called after each of the 'quarantine', 'daily', 'weekly',
     'ledger' and 'commit' writes.  ``quarantine`` maps reject tables to rows to record with the load.
     """
@@ -155,11 +149,9 @@ def run_load(
     committed = store.committed_load()
     ledger_cols = ["dataset", "run_no", "rows_before", "rows_after", "rows_added", "weekly_rows"]
     done = store.load_tagged(tag) if tag else None
-    if done is None and load_id is not None and store.is_committed(load_id):
-        done = load_id
     if done is not None:
         return store.partition("load_ledger", done).select(*ledger_cols)
-    load_id = committed + 1 if load_id is None else load_id
+    load_id = store.next_load()
     hook = on_step or (lambda step, n: None)
     written = list(quarantine or {})
 
@@ -168,11 +160,7 @@ def run_load(
     hook("quarantine", load_id)
 
     src = source.withColumn("dataset", spec.dataset_of(source))
-    if spec.single_dataset and trial_runs is not None:
-        # One counter for the whole feed: the run counts even when nothing loads.
-        datasets = store.spark.createDataFrame([(spec.single_dataset,)], "dataset string")
-    else:
-        datasets = src.groupBy("dataset").agg(F.count(F.lit(1)).alias("_offered")).select("dataset")
+    datasets = src.select("dataset").distinct()
     state = _ledger_state(store, committed)
     active = datasets.join(state, "dataset", "left").select(
         "dataset",
@@ -233,45 +221,46 @@ def run_load(
 # ---------------------------------------------------------------- the three feeds
 
 
-def load_weather(store: TableStore, weather_rows: DataFrame, trial_runs: int | None = 0,
-                 on_step: StepHook | None = None, per_station: bool = False) -> DataFrame:
+def load_weather(store: TableStore, weather_rows: DataFrame, trial_runs: int | None = None,
+                 on_step: StepHook | None = None, per_station: bool = False, tag: str | None = None) -> DataFrame:
     """Load landed weather rows; returns the ledger rows of the load."""
     spec = weather_spec(None if per_station else "weather")
-    return run_load(store, spec, feeds.read_weather(weather_rows), trial_runs, on_step=on_step)
+    return run_load(store, spec, feeds.read_weather(weather_rows), trial_runs, on_step=on_step, tag=tag)
 
 
-def load_cases(store: TableStore, case_docs: DataFrame, trial_runs: int | None = 0,
-               on_step: StepHook | None = None) -> DataFrame:
+def load_cases(store: TableStore, case_docs: DataFrame, trial_runs: int | None = None,
+               on_step: StepHook | None = None, tag: str | None = None) -> DataFrame:
     """Load case documents, quarantining the ones that cannot be loaded."""
     return run_load(
-        store, cases_spec(), feeds.read_case_feed(case_docs), trial_runs, on_step=on_step,
+        store, cases_spec(), feeds.read_case_feed(case_docs), trial_runs, on_step=on_step, tag=tag,
         quarantine={"case_rejects": feeds.case_feed_rejects(case_docs)},
     )
 
 
-def load_ili(store: TableStore, envelopes: DataFrame, region_codes: DataFrame, trial_runs: int | None = 0,
-             on_step: StepHook | None = None) -> DataFrame:
+def load_ili(store: TableStore, envelopes: DataFrame, region_codes: DataFrame, trial_runs: int | None = None,
+             on_step: StepHook | None = None, tag: str | None = None) -> DataFrame:
     """Load successful ILI responses, reporting the others as rejects."""
     return run_load(
-        store, ili_spec(), daily.ili_entries(envelopes, region_codes), trial_runs, on_step=on_step,
+        store, ili_spec(), daily.ili_entries(envelopes, region_codes), trial_runs, on_step=on_step, tag=tag,
         quarantine={"ili_rejects": feeds.ili_feed_rejects(envelopes)},
     )
 
 
 def load_all(store: TableStore, weather_rows: DataFrame, case_docs: DataFrame, envelopes: DataFrame,
-             region_codes: DataFrame, on_step: StepHook | None = None) -> DataFrame:
-    """Create missing tables, load the three feeds in full and return one report row per dataset.
+             region_codes: DataFrame, on_step: StepHook | None = None, delivery: str | None = None) -> DataFrame:
+    """Create missing tables, load the three feeds in full and return the report rows of each dataset's runs.
 
     A dataset that fails does not stop the others; the failure is re-raised
-    after the others ran.  Run again after a stop, completed datasets are
-    skipped (their single full run is done) and the rest resume.
+    after the others ran.  ``delivery`` names what is being loaded: run again
+    under the same name after a stop, datasets that were finished are skipped.
     """
     store.ensure_tables()
+    tag = (lambda dataset: f"{delivery}:{dataset}") if delivery else (lambda dataset: None)
     failures = []
     for step in (
-        lambda: load_weather(store, weather_rows, 0, on_step),
-        lambda: load_cases(store, case_docs, 0, on_step),
-        lambda: load_ili(store, envelopes, region_codes, 0, on_step),
+        lambda: load_weather(store, weather_rows, on_step=on_step, tag=tag("weather")),
+        lambda: load_cases(store, case_docs, on_step=on_step, tag=tag("cases")),
+        lambda: load_ili(store, envelopes, region_codes, on_step=on_step, tag=tag("ili")),
     ):
         try:
             step()

@@ -142,3 +142,24 @@ def ili_share_of_national(ili_weekly: DataFrame, national_key: int = settings.NA
         F.col("num_ili").cast("double") / F.col("nat_ili").cast("double"),
     )
     return joined.select("region_key", "date", "num_ili", "nat_ili", share.alias("share"))
+
+
+def region_charts(cases: DataFrame, ili: DataFrame, region_codes: DataFrame, region_key: int) -> DataFrame:
+    """The case and ILI series of one region (``measure``, ``week_id``, ``week_start``, ``value``) in chart order."""
+    chosen = region_codes.filter(F.col("region_key") == region_key).select(F.col("case_series").alias("series"))
+    own_cases = cases.join(F.broadcast(chosen), "series", "left_semi")
+    own_ili = ili.filter(F.col("region_key") == region_key)
+    rows = own_cases.select(F.lit("cases").alias("measure"), "week_id", "week_start", F.col("weekly_cases").cast("long").alias("value"))
+    return rows.unionByName(
+        own_ili.select(F.lit("ili").alias("measure"), "week_id", "week_start", F.col("total_ili").cast("long").alias("value"))
+    ).orderBy("measure", "week_id")
+
+
+def weekly_incidence(cases_weekly: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Weekly new cases per 100,000 residents, by the latest usable estimate for the series and the week id's year."""
+    usable = estimates.filter(F.col("population") > 0)
+    latest = usable.groupBy("series", "year").agg(F.max_by("population", F.struct("released", "estimate_id")).alias("population"))
+    weeks = cases_weekly.withColumn("year", F.floor(F.col("week_id") / 100).cast("int"))
+    return weeks.join(latest, ["series", "year"], "left").select(
+        "series", "week_id", "weekly_cases", "population",
+        (F.col("weekly_cases") * F.lit(100000.0) / F.col("population")).alias("cases_per_100k"))

@@ -55,26 +55,6 @@ def fresh_store_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def spread(df: DataFrame, keys=(), min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster can run at once.
-
-    A small feed landed as one file is read by one task; hashing it on
-    ``keys`` lets the per-row work that follows (JSON parsing, aggregation by
-    those keys) use every core, and an aggregate on the same keys reuses the
-    partitioning instead of shuffling again.  Hash partitioning needs no sort,
-    unlike a round-robin split.  A large input already has many splits and
-    passes unchanged, with no extra shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) leave the input as it is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def input_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of an input folder holding ``<name>.parquet``."""
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")

@@ -20,26 +20,15 @@ from pyspark.sql import types as T
 
 from epiroll import settings
 from epiroll.functions import nan_to_null, normalize_date
-from epiroll.session import spread
 
 WEATHER_ORDER = ("landed_at", "feed_file", "pos")
 CASE_ORDER = ("fetched_at", "doc_id", "pos")
 ILI_ORDER = ("requested_at", "envelope_id", "pos")
 
-# Fields of a case document that the loader reads; other fields are skipped by the parser.
-CASE_DOC_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "actualsTimeseries",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("date", T.StringType()), T.StructField("cases", T.LongType())]
-                )
-            ),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+# The one field of a case document that the loader reads, first as raw JSON so that no value in it can make the
+# document unreadable, then as elements whose totals may be written 10, 10.0 or "10".
+_DOCUMENTS = "array<struct<actualsTimeseries: string>>"
+_ELEMENTS = "array<struct<date: string, cases: string>>"
 
 
 # ---------------------------------------------------------------- weather
@@ -55,7 +44,7 @@ def read_weather(rows: DataFrame) -> DataFrame:
         present = name in rows.columns
         return (nan_to_null(name) if present else F.lit(None).cast("double")).alias(name)
 
-    return spread(rows, ["location", "time"]).select(
+    return rows.select(
         "feed_file",
         "pos",
         "location",
@@ -87,34 +76,25 @@ def weather_orphans(rows: DataFrame, places: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cases
 
 
-# Schema for telling loadable bodies apart: the parser still reads every token,
-# but builds no element arrays.
-_VALIDITY_SCHEMA = T.StructType([T.StructField("_corrupt_record", T.StringType())])
+def _parsed_docs(docs: DataFrame) -> DataFrame:
+    """Documents with ``_loadable`` and the raw JSON of their series, ``_series``.
 
-
-def _parsed_docs(docs: DataFrame, with_elements: bool = True) -> DataFrame:
-    """Documents with ``_loadable`` and, if asked, the parsed ``_elems`` array.
-
-    The body is parsed once per document into one column; loadability and the
-    element array are both read from it.
+    A body is loadable if the fetch succeeded and it is exactly one JSON object:
+    it is parsed as the only element of an array, so text after the object fails.
     """
-    schema = CASE_DOC_SCHEMA if with_elements else _VALIDITY_SCHEMA
-    parsed = F.from_json(
-        F.col("body"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
-    status_ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    is_object = F.ltrim(F.col("body")).startswith("{")
-    with_doc = spread(docs, ["doc_id"]).withColumn("_doc", F.when(status_ok & is_object, parsed))
-    loadable = F.coalesce(
-        status_ok & F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull(), F.lit(False)
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _DOCUMENTS)
+    one_object = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
+    with_docs = docs.withColumn("_docs", F.when(one_object, parsed))
+    return with_docs.select(
+        *docs.columns,
+        F.coalesce((F.size("_docs") == 1) & F.get("_docs", F.lit(0)).isNotNull(), F.lit(False)).alias("_loadable"),
+        F.get("_docs", F.lit(0))["actualsTimeseries"].alias("_series"),
     )
-    extra = [F.col("_doc.actualsTimeseries").alias("_elems")] if with_elements else []
-    return with_doc.select(*docs.columns, loadable.alias("_loadable"), *extra)
 
 
 def loadable_docs(docs: DataFrame) -> DataFrame:
     """Documents fetched with status 200 whose body parses as a JSON object."""
-    return _parsed_docs(docs, with_elements=False).filter("_loadable").drop("_loadable")
+    return _parsed_docs(docs).filter("_loadable").drop("_loadable", "_series")
 
 
 def read_case_feed(docs: DataFrame) -> DataFrame:
@@ -125,14 +105,15 @@ def read_case_feed(docs: DataFrame) -> DataFrame:
     rows; repeated dates within a document give one row each.
     """
     parsed = _parsed_docs(docs)
-    elems = F.when(F.col("_loadable"), F.col("_elems"))
+    is_array = F.col("_loadable") & F.col("_series").startswith("[")
+    elems = F.when(is_array, F.from_json("_series", _ELEMENTS))
     flat = parsed.select("doc_id", "series", "fetched_at", F.posexplode(elems).alias("pos", "e"))
     return flat.select(
         "doc_id",
         "series",
         F.col("pos").cast("int").alias("pos"),
         normalize_date(F.col("e.date")).alias("date"),
-        F.col("e.cases").cast("long").alias("cases"),
+        F.col("e.cases").try_cast("double").cast("long").alias("cases"),
         "fetched_at",
     )
 
@@ -140,7 +121,7 @@ def read_case_feed(docs: DataFrame) -> DataFrame:
 def case_feed_rejects(docs: DataFrame) -> DataFrame:
     """Documents that cannot be loaded: ``reason`` is 'status' or 'malformed'."""
     return (
-        _parsed_docs(docs, with_elements=False)
+        _parsed_docs(docs)
         .filter(~F.col("_loadable"))
         .select(
             "doc_id",

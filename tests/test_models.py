@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from epiroll import jobs
@@ -159,3 +160,10 @@ def test_lag_correlation_pairs_cases_with_later_ili(spark):
         assert got[k].weeks == 30 - k
         assert math.isclose(got[k].r, float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-9)
     assert max(got, key=lambda k: got[k].r) == 2
+
+
+def test_a_week_cut_off_by_the_last_day_does_not_count(spark):
+    days = spark.sql("SELECT 'S' AS series, explode(sequence(DATE'2022-01-03', DATE'2022-03-30')) AS date, 7L AS new_cases")  # ends on a Wednesday
+    weekly = spark.sql("SELECT 'S' AS series, 202200 + id AS week_id, if(id = 13, 21L, 49L) AS weekly_cases FROM range(1, 14)")
+    forecast = analysis.weekly_case_forecast(analysis.complete_weeks(weekly, days)).collect()
+    assert [r.forecast for r in forecast] == pytest.approx([49.0] * 4)

@@ -167,3 +167,18 @@ def test_order_by_week(spark):
 
     df = spark.createDataFrame([("b", 202010), ("a", 202012), ("a", 202001)], "series string, week_id int")
     assert [tuple(r) for r in order_by_week(df, ["series"]).collect()] == [("a", 202001), ("a", 202012), ("b", 202010)]
+
+
+def test_every_case_document_is_loadable_or_a_reject(spark):
+    # Bodies made up for this test: numbers in odd forms, stray text, fields of the wrong type.
+    bodies = {
+        1: ('{"actualsTimeseries":[{"date":"2021-01-01","cases":10.0},{"date":"2021-01-02","cases":"11"}]}', [10, 11]),
+        2: ('\n{"actualsTimeseries":[{"date":"2021-01-01","cases":5}]}\n', [5]),
+        3: ('{"actualsTimeseries":{"date":"2021-01-01"}}', []), 4: ("{}", []),
+        5: ("{} stray", None), 6: ("{}, {}", None), 7: ("[]", None), 8: ('{"actualsTimeseries":[{"da', None), 9: (None, None),
+    }
+    docs = spark.createDataFrame([(k, "S", dt.datetime(2022, 1, 1), 200, b) for k, (b, _) in bodies.items()],
+                                 "doc_id long, series string, fetched_at timestamp, http_status int, body string")
+    assert {r.doc_id for r in feeds.case_feed_rejects(docs).collect()} == {k for k, (_, totals) in bodies.items() if totals is None}
+    got = feeds.read_case_feed(docs).orderBy("doc_id", "pos").collect()
+    assert [(r.doc_id, r.cases) for r in got] == [(k, c) for k, (_, totals) in bodies.items() for c in totals or []]

@@ -24,6 +24,8 @@ from epiroll.functions import nan_to_null, normalize_date
 WEATHER_ORDER = ("landed_at", "feed_file", "pos")
 CASE_ORDER = ("fetched_at", "doc_id", "pos")
 ILI_ORDER = ("requested_at", "envelope_id", "pos")
+#: Tasks that share the rows of one station when station codes are checked.
+ORPHAN_SALTS = 32
 
 # The one field of a case document that the loader reads, first as raw JSON so that no value in it can make the
 # document unreadable, then as elements whose totals may be written 10, 10.0 or "10".
@@ -60,14 +62,15 @@ def weather_orphans(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Landed rows whose station code matches no known station exactly.
 
     One row per ``(feed_file, pos)`` with ``copies`` = rows at that position.
-    The unknown codes are found among the distinct codes first (a small set,
-    built with partial aggregation), and rows are then matched against that
-    set, which adaptive execution broadcasts when it is small; rows of a hot
-    station are never shuffled to one task just to be checked.
+    The unknown codes are found among the distinct codes first.  They are few, so
+    they are repeated once for every salt, and the rows of a hot station, spread
+    by salt, are checked in many tasks.
     """
     codes = rows.select("location").distinct()
     unknown = codes.join(places.select("location"), "location", "left_anti")
-    orphans = rows.select("feed_file", "pos", "location").join(unknown, "location", "left_semi")
+    salted = unknown.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ORPHAN_SALTS - 1))))
+    spread = rows.select("feed_file", "pos", "location", F.pmod(F.hash("feed_file", "pos"), F.lit(ORPHAN_SALTS)).alias("salt"))
+    orphans = spread.join(salted, ["location", "salt"], "left_semi")
     return orphans.groupBy("feed_file", "pos").agg(
         F.min("location").alias("location"), F.count(F.lit(1)).alias("copies")
     )

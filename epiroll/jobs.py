@@ -18,7 +18,7 @@ from epiroll import settings
 from epiroll.operators.rollups import cumulative_to_daily as difference_totals
 from epiroll.operators.rollups import weekly_ili_total as ili_totals
 from epiroll.plans import analysis, daily, loading, quality, reports
-from epiroll.session import fresh_store_dir, input_table
+from epiroll.session import fresh_store_dir, input_table, written
 from epiroll.sources import feeds
 from epiroll.sources.store import TableStore
 
@@ -236,6 +236,14 @@ def staged_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     return loading.staged_backfill(_store(spark, "staged_backfill"), _t(spark, input_dir, "weather_rows"))
 
 
+def staged_case_ili_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged loading of cases (one run counter per series) and ILI (one for all regions); returns a row per run."""
+    return loading.staged_case_ili_backfill(
+        _store(spark, "staged_case_ili_backfill"),
+        *(_t(spark, input_dir, name) for name in ("case_docs", "ili_envelopes", "region_codes")),
+    )
+
+
 # ---------------------------------------------------------------- report
 
 
@@ -280,6 +288,14 @@ def weekly_incidence(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.weekly_incidence(_cases_weekly(spark, input_dir), _t(spark, input_dir, "population_estimates"))
 
 
+def weekly_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cases, ILI, temperature and rates of every region and epidemiological week, side by side."""
+    return analysis.weekly_panel(
+        _t(spark, input_dir, "region_codes"), _daily_cases(spark, input_dir), _ili_weekly(spark, input_dir),
+        _weather_daily(spark, input_dir), _t(spark, input_dir, "places"), _t(spark, input_dir, "population_estimates"),
+    )
+
+
 def season_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.season_summary(_report(spark, input_dir))
 
@@ -297,7 +313,7 @@ def rolling_four_week_cases(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def share_of_national(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.share_of_national(_cases_weekly(spark, input_dir))
+    return reports.share_of_national(written(_cases_weekly(spark, input_dir), "cases-weekly"))
 
 
 def ili_share_of_national(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -364,7 +380,12 @@ def cases_weekly_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def late_case_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
-    return analysis.weekly_change(_cases_weekly_as_of(spark, input_dir, AS_OF), _cases_weekly(spark, input_dir))
+    versions = written(daily.cases_daily_versions(_t(spark, input_dir, "case_docs"), AS_OF), "case-versions")
+    then, now = (
+        daily.cases_weekly(versions.filter(F.col(version).isNotNull()).select("series", "date", f"{version}.cases"))
+        for version in ("then", "now")
+    )
+    return analysis.weekly_change(then, now)
 
 
 # ---------------------------------------------------------------- weather beside ILI and cases

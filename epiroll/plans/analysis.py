@@ -26,6 +26,7 @@ from epiroll.functions import (
 )
 from epiroll.operators.keyed import first_by_order, last_by_order
 from epiroll.operators.rollups import cumulative_to_daily, in_date_range, weekly_new_cases
+from epiroll.plans.reports import latest_population
 
 # ---------------------------------------------------------------- weekly rollups
 
@@ -110,6 +111,14 @@ def season_temperature(weather_daily: DataFrame, seasons=settings.SEASONS) -> Da
 # ---------------------------------------------------------------- weather beside ILI and cases
 
 
+def _region_week_sums(weather_daily: DataFrame, places: DataFrame) -> DataFrame:
+    """Sum and number of Fahrenheit readings of a region's stations per week, dated by its Sunday."""
+    per_station = _station_week_sums(weather_daily, epiweek_sunday("date"), "date")
+    return per_station.join(_station_regions(places), "location").groupBy("region", "date").agg(
+        F.sum("tavg_sum").alias("tavg_sum"), F.sum("tavg_n").alias("station_days")
+    )
+
+
 def ili_temperature_weekly(ili_weekly: DataFrame, region_codes: DataFrame, weather_daily: DataFrame,
                            places: DataFrame) -> DataFrame:
     """Each stored ILI week beside the mean temperature of its region's stations that week.
@@ -118,10 +127,7 @@ def ili_temperature_weekly(ili_weekly: DataFrame, region_codes: DataFrame, weath
     ``date`` to ``date + 6`` are exactly the days whose week Sunday is
     ``date``: the match is an equi-join on that Sunday, never on week ids.
     """
-    per_station = _station_week_sums(weather_daily, epiweek_sunday("date"), "date")
-    per_region = per_station.join(_station_regions(places), "location").groupBy("region", "date").agg(
-        F.sum("tavg_sum").alias("tavg_sum"), F.sum("tavg_n").alias("station_days")
-    )
+    per_region = _region_week_sums(weather_daily, places)
     codes = F.broadcast(region_codes.select("region_key", "region"))
     ili = ili_weekly.join(codes, "region_key").select("region", "date", "num_ili")
     joined = ili.join(per_region, ["region", "date"], "left")
@@ -133,6 +139,34 @@ def ili_temperature_weekly(ili_weekly: DataFrame, region_codes: DataFrame, weath
     )
 
 
+def weekly_panel(region_codes: DataFrame, daily_new_cases: DataFrame, ili_weekly: DataFrame, weather_daily: DataFrame,
+                 places: DataFrame, estimates: DataFrame, first: dt.date = settings.ILI_FIRST_SUNDAY,
+                 last: dt.date = settings.ILI_LAST_SUNDAY) -> DataFrame:
+    """Cases, ILI, temperature and rates per 100,000 residents of every region and week from ``first`` to ``last``.
+
+    Weeks without data are there too, with NULLs.  Every table is summed to
+    regions or series and weeks, dated by their Sunday, before it is joined.
+    """
+    weeks = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS")))
+    spine = region_codes.select("region", "region_key", F.col("case_series").alias("series"), weeks.alias("date"))
+    cases = daily_new_cases.groupBy("series", epiweek_sunday("date").alias("date")).agg(
+        F.sum("daily_cases").alias("new_cases"), F.count("daily_cases").alias("case_days"))
+    panel = (
+        spine.withColumn("year", F.year("date"))
+        .join(cases, ["series", "date"], "left")
+        .join(ili_weekly.select("region_key", "date", "num_ili"), ["region_key", "date"], "left")
+        .join(_region_week_sums(weather_daily, places), ["region", "date"], "left")
+        .join(latest_population(estimates), ["series", "year"], "left")
+    )
+    rate = F.lit(100000.0) / F.col("population")
+    return panel.select(
+        "region", epiweek("date").alias("epiweek"), "date", "new_cases", F.coalesce("case_days", F.lit(0)).alias("case_days"),
+        "num_ili", F.when(F.col("station_days") > 0, F.col("tavg_sum") / F.col("station_days")).alias("tavg_f"), "population",
+        (F.col("new_cases") * rate).alias("cases_per_100k"), (F.col("num_ili") * rate).alias("ili_per_100k"),
+        season_of("date").alias("season"),
+    )
+
+
 def _paired(ili_temps: DataFrame) -> DataFrame:
     return ili_temps.filter(F.col("num_ili").isNotNull() & F.col("tavg_f").isNotNull()).select(
         "region", F.col("num_ili").cast("double").alias("y"), F.col("tavg_f").alias("x")

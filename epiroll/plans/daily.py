@@ -34,6 +34,19 @@ def cases_daily(docs: DataFrame) -> DataFrame:
     return first_by_order(feeds.read_case_feed(docs), CASES_KEY, feeds.CASE_ORDER, ("cases",))
 
 
+def cases_daily_versions(docs: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """First-write-wins totals per ``(series, date)``, now and as of a moment, from one pass over the documents.
+
+    ``now`` and ``then`` are structs holding ``cases``; ``then`` is NULL for days first reported later.
+    """
+    order = F.struct(*feeds.CASE_ORDER)
+    known = F.col("fetched_at") < F.lit(as_of).cast("timestamp_ntz")
+    return feeds.read_case_feed(docs).groupBy(*CASES_KEY).agg(
+        F.min_by(F.struct("cases"), order).alias("now"),
+        F.min_by(F.struct("cases"), F.when(known, order)).alias("then"),
+    )
+
+
 def latest_daily_cases(docs: DataFrame) -> DataFrame:
     """Last-write-wins cumulative totals with the document that reported them."""
     return last_by_order(feeds.read_case_feed(docs), CASES_KEY, feeds.CASE_ORDER, ("cases", "doc_id"))

@@ -30,6 +30,7 @@ from epiroll.functions import monday_week_id
 from epiroll.operators.keyed import insert_if_absent
 from epiroll.operators.rollups import in_date_range, merge_temperature_sums, temperature_means, temperature_sums
 from epiroll.plans import daily
+from epiroll.session import written
 from epiroll.sources import feeds
 from epiroll.sources.store import LOAD_ID, MissingTablesError, TableStore
 
@@ -88,9 +89,11 @@ def weather_spec(dataset: str | None = "weather") -> LoadSpec:
     )
 
 
-def cases_spec(dataset: str = "cases") -> LoadSpec:
+def cases_spec(dataset: str | None = "cases") -> LoadSpec:
+    """Case loads; ``dataset=None`` keeps one run counter per series, named ``cases:<series>``."""
+    label = (lambda df: F.lit(dataset)) if dataset else (lambda df: F.concat(F.lit("cases:"), "series"))
     return LoadSpec(
-        "cases_daily", daily.CASES_KEY, feeds.CASE_ORDER, ("cases",), lambda df: F.lit(dataset),
+        "cases_daily", daily.CASES_KEY, feeds.CASE_ORDER, ("cases",), label,
         "cases_weekly", _refresh_cases,
     )
 
@@ -153,7 +156,7 @@ def run_load(
         return store.partition("load_ledger", done).select(*ledger_cols)
     load_id = store.next_load()
     hook = on_step or (lambda step, n: None)
-    written = list(quarantine or {})
+    tables = list(quarantine or {})
 
     for table, rows in (quarantine or {}).items():
         store.write(table, rows, load_id)
@@ -188,7 +191,7 @@ def run_load(
     if spec.weekly_table:
         for table, rows in spec.refresh(store, committed, load_id, new_part):
             store.write(table, rows, load_id)
-            written.append(table)
+            tables.append(table)
         hook("weekly", load_id)
         weekly = store.read(spec.weekly_table, upto=committed, include=load_id)
         weekly_counts = weekly.groupBy(spec.dataset_of(weekly).alias("dataset")).agg(
@@ -212,8 +215,8 @@ def run_load(
     )
     store.write("load_ledger", ledger_rows, load_id)
     hook("ledger", load_id)
-    written += [spec.daily_table, "load_ledger"]
-    store.commit(load_id, written, tag=tag)
+    tables += [spec.daily_table, "load_ledger"]
+    store.commit(load_id, tables, tag=tag)
     hook("commit", load_id)
     return store.partition("load_ledger", load_id).select(*ledger_cols)
 
@@ -272,14 +275,49 @@ def load_all(store: TableStore, weather_rows: DataFrame, case_docs: DataFrame, e
     return ledger.filter(F.col("dataset").isin("weather", "cases", "ili"))
 
 
+def _staged_runs(store: TableStore, spec: LoadSpec, source: DataFrame, calls: int, trial_runs: int,
+                 slice_size: int = settings.SLICE_SIZE) -> None:
+    """Run ``calls`` staged loads of ``source``.
+
+    Trial runs reach no further than the first ``trial_runs * slice_size`` rows
+    of a dataset, so these are stored once, and the whole source is read only
+    when a dataset is due for its full run.
+    """
+    order = Window.partitionBy("dataset").orderBy(*spec.order)
+    first = written(
+        source.withColumn("dataset", spec.dataset_of(source)).withColumn("_rank", F.row_number().over(order))
+        .filter(F.col("_rank") <= trial_runs * slice_size).drop("dataset", "_rank"), "trial-rows")
+    store.ensure_tables()
+    for _ in range(calls):
+        due = _ledger_state(store, store.committed_load()).filter(F.col("runs") == trial_runs)
+        run_load(store, spec, first if due.isEmpty() else source, trial_runs, slice_size)
+
+
 def staged_backfill(store: TableStore, weather_rows: DataFrame, calls: int = settings.TRIAL_RUNS + 1,
                     trial_runs: int = settings.TRIAL_RUNS) -> DataFrame:
     """Replay staged loading with one run counter per station and return the ledger."""
-    for _ in range(calls):
-        load_weather(store, weather_rows, trial_runs, per_station=True)
+    _staged_runs(store, weather_spec(None), feeds.read_weather(weather_rows), calls, trial_runs)
     return store.read("load_ledger").withColumnRenamed("dataset", "location")
 
 
+def staged_case_ili_backfill(store: TableStore, case_docs: DataFrame, envelopes: DataFrame, region_codes: DataFrame,
+                             calls: int = settings.TRIAL_RUNS + 1, trial_runs: int = settings.TRIAL_RUNS) -> DataFrame:
+    """Replay staged loading of cases, with one run counter per series, and of ILI, with one for all regions.
+
+    Returns the ledger with ``feed`` and ``dataset`` (the series, or 'ili').
+    The parsed documents are stored once, as every full run needs them.
+    """
+    cases = written(feeds.read_case_feed(case_docs), "case-rows")
+    _staged_runs(store, cases_spec(None), cases, calls, trial_runs)
+    _staged_runs(store, ili_spec(), daily.ili_entries(envelopes, region_codes), calls, trial_runs)
+    of_cases = F.col("dataset").startswith("cases:")
+    return store.read("load_ledger").select(
+        F.when(of_cases, "cases").otherwise("ili").alias("feed"),
+        F.when(of_cases, F.substring("dataset", len("cases:") + 1, 1 << 30)).otherwise(F.col("dataset")).alias("dataset"),
+        "run_no", "rows_before", "rows_after", "rows_added", "weekly_rows",
+    )
+
+
 def audit_tables(store: TableStore, required=settings.REPORT_TABLES) -> DataFrame:
     """One row per required table with its row count; raises naming every missing table."""
     missing = [t for t in required if not store.exists(t)]

@@ -128,9 +128,9 @@ def feed_freshness(rows: DataFrame, case_docs: DataFrame) -> DataFrame:
     weather = rows.groupBy("location").agg(
         F.max("time").alias("last_date"), F.max("landed_at").alias("last_arrival")
     ).select(F.lit("weather").alias("feed"), F.col("location").alias("name"), "last_date", "last_arrival")
-    covered = feeds.read_case_feed(case_docs).groupBy("series").agg(F.max("date").alias("last_date"))
-    arrived = feeds.loadable_docs(case_docs).groupBy("series").agg(F.max("fetched_at").alias("last_arrival"))
-    cases = covered.join(arrived, "series").select(
+    covered = feeds.doc_coverage(case_docs).groupBy("series").agg(
+        F.max("entries").alias("entries"), F.max("last_date").alias("last_date"), F.max("fetched_at").alias("last_arrival"))
+    cases = covered.filter((F.col("entries") > 0) & F.col("series").isNotNull()).select(
         F.lit("cases").alias("feed"), F.col("series").alias("name"), "last_date", "last_arrival"
     )
     return weather.unionByName(cases)

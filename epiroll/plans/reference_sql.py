@@ -393,6 +393,34 @@ SELECT location, count(*) AS rows, count(*) FILTER (WHERE CAST(landed_at AS DATE
        CAST(max(CAST(landed_at AS DATE) - time) AS INTEGER) AS max_delay_days
 FROM weather_rows GROUP BY location"""
 
+WEEKLY_PANEL = f"""
+WITH {_CASES},
+{_ILI_WEEKLY},
+{_WEATHER_DAILY},
+{_SEASONS},
+weeks AS (
+    SELECT {_epiweek_start('epiweek')} AS date, epiweek
+    FROM (SELECT CAST(100 * y + w AS INTEGER) AS epiweek FROM range(2020, 2024) a(y), range(1, 54) b(w))
+    WHERE epiweek BETWEEN 202010 AND 202310 AND {_epiweek_start('epiweek')} IS NOT NULL),
+spine AS (SELECT * FROM region_codes, weeks),
+week_cases AS (
+    SELECT s.region, s.date, CAST(sum(c.daily_cases) AS BIGINT) AS new_cases, count(*) AS case_days
+    FROM spine s JOIN daily_cases c ON c.series = s.case_series AND c.date BETWEEN s.date AND s.date + 6 GROUP BY ALL),
+week_temps AS (
+    SELECT s.region, s.date, avg({_f('w.tavg')}) AS tavg_f
+    FROM weeks k JOIN weather_daily w ON w.date BETWEEN k.date AND k.date + 6
+    JOIN places p ON p.location = w.location JOIN spine s ON s.region = p.region AND s.date = k.date GROUP BY ALL),
+people AS (SELECT series, year, arg_max(population, (released, estimate_id)) AS population
+           FROM population_estimates WHERE population > 0 GROUP BY ALL)
+SELECT s.region, s.epiweek, s.date, c.new_cases, coalesce(c.case_days, 0) AS case_days, i.num_ili, t.tavg_f, p.population,
+       c.new_cases * 100000.0 / p.population AS cases_per_100k, i.num_ili * 100000.0 / p.population AS ili_per_100k, n.season
+FROM spine s
+LEFT JOIN week_cases c ON c.region = s.region AND c.date = s.date
+LEFT JOIN ili_weekly i ON i.region_key = s.region_key AND i.date = s.date
+LEFT JOIN week_temps t ON t.region = s.region AND t.date = s.date
+LEFT JOIN people p ON p.series = s.case_series AND p.year = year(s.date)
+LEFT JOIN seasons n ON s.date BETWEEN n.season_start AND n.season_end"""
+
 FEED_FRESHNESS = f"""
 WITH {_CASE_FEED}
 SELECT 'weather' AS feed, location AS name, max(time) AS last_date, max(landed_at) AS last_arrival

@@ -119,12 +119,12 @@ def rolling_four_weeks(cases_weekly: DataFrame) -> DataFrame:
 def share_of_national(cases_weekly: DataFrame, national: str = settings.NATIONAL_SERIES) -> DataFrame:
     """Each series' weekly new cases as a share of the national series' same week.
 
-    The national series has one row per week id, so it is a small side that
-    adaptive execution broadcasts.
+    The national series has one row per week of the calendar, so it is broadcast.
+    ``cases_weekly`` is read twice and should be a stored table.
     """
-    nat = cases_weekly.filter(F.col("series") == national).select(
+    nat = F.broadcast(cases_weekly.filter(F.col("series") == national).select(
         "week_id", F.col("weekly_cases").alias("us_cases")
-    )
+    ))
     others = cases_weekly.filter(F.col("series") != national)
     joined = others.join(nat, "week_id", "left")
     share = F.when(F.col("us_cases").isNotNull() & (F.col("us_cases") != 0),
@@ -155,11 +155,15 @@ def region_charts(cases: DataFrame, ili: DataFrame, region_codes: DataFrame, reg
     ).orderBy("measure", "week_id")
 
 
+def latest_population(estimates: DataFrame) -> DataFrame:
+    """The usable population estimate released last, per series and year."""
+    usable = estimates.filter(F.col("population") > 0)
+    return usable.groupBy("series", "year").agg(F.max_by("population", F.struct("released", "estimate_id")).alias("population"))
+
+
 def weekly_incidence(cases_weekly: DataFrame, estimates: DataFrame) -> DataFrame:
     """Weekly new cases per 100,000 residents, by the latest usable estimate for the series and the week id's year."""
-    usable = estimates.filter(F.col("population") > 0)
-    latest = usable.groupBy("series", "year").agg(F.max_by("population", F.struct("released", "estimate_id")).alias("population"))
     weeks = cases_weekly.withColumn("year", F.floor(F.col("week_id") / 100).cast("int"))
-    return weeks.join(latest, ["series", "year"], "left").select(
+    return weeks.join(latest_population(estimates), ["series", "year"], "left").select(
         "series", "week_id", "weekly_cases", "population",
         (F.col("weekly_cases") * F.lit(100000.0) / F.col("population")).alias("cases_per_100k"))

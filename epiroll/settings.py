@@ -16,6 +16,9 @@ STUDY_END = dt.date(2023, 3, 1)
 ILI_REGIONS = ("mi", "nat")
 ILI_EPIWEEK_FIRST = 202010
 ILI_EPIWEEK_LAST = 202310
+# The Sundays that start the first and the last of these weeks.
+ILI_FIRST_SUNDAY = dt.date(2020, 3, 1)
+ILI_LAST_SUNDAY = dt.date(2023, 3, 5)
 
 # Report seasons: (first day, last day, label), both ends inclusive.
 SEASONS = (

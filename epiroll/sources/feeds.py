@@ -14,7 +14,7 @@ Source orders (earliest first):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,9 +95,19 @@ def _parsed_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def loadable_docs(docs: DataFrame) -> DataFrame:
-    """Documents fetched with status 200 whose body parses as a JSON object."""
-    return _parsed_docs(docs).filter("_loadable").drop("_loadable", "_series")
+def _elements() -> Column:
+    """The entries of a parsed document's series; NULL unless it is an array."""
+    is_array = F.col("_loadable") & F.col("_series").startswith("[")
+    return F.when(is_array, F.from_json("_series", _ELEMENTS))
+
+
+def doc_coverage(docs: DataFrame) -> DataFrame:
+    """``series``, ``fetched_at``, number of ``entries`` and ``last_date`` of every loadable document."""
+    read = _parsed_docs(docs).filter("_loadable").select("series", "fetched_at", _elements().alias("_e"))
+    return read.select(
+        "series", "fetched_at", F.coalesce(F.size("_e"), F.lit(0)).alias("entries"),
+        F.array_max(F.transform("_e", lambda e: normalize_date(e["date"]))).alias("last_date"),
+    )
 
 
 def read_case_feed(docs: DataFrame) -> DataFrame:
@@ -107,10 +117,7 @@ def read_case_feed(docs: DataFrame) -> DataFrame:
     source order.  Documents without the array, or with an empty one, give no
     rows; repeated dates within a document give one row each.
     """
-    parsed = _parsed_docs(docs)
-    is_array = F.col("_loadable") & F.col("_series").startswith("[")
-    elems = F.when(is_array, F.from_json("_series", _ELEMENTS))
-    flat = parsed.select("doc_id", "series", "fetched_at", F.posexplode(elems).alias("pos", "e"))
+    flat = _parsed_docs(docs).select("doc_id", "series", "fetched_at", F.posexplode(_elements()).alias("pos", "e"))
     return flat.select(
         "doc_id",
         "series",

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("weather_rows", "places", "case_docs", "ili_envelopes", "region_codes")
+INPUT_TABLES = ("weather_rows", "places", "case_docs", "ili_envelopes", "region_codes", "population_estimates")
 
 
 def duckdb_rows(input_dir: str, sql: str):

@@ -9,6 +9,7 @@ neutral word, and training penalises any change of score between them.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -103,15 +104,16 @@ class _Rows:
         return np.bincount(self.feature, errors[self.row] * self.sign, size)
 
 
-def _telling_features(labelled: Sequence[tuple[set[int], int]], least_z: float) -> dict[int, float]:
+def _telling_features(labelled: Iterable[tuple[set[int], int]], least_z: float) -> dict[int, float]:
     """Features in toxic texts more or less often than chance allows, with their log odds as a scale."""
     toxic = np.zeros(BUCKETS)
     every = np.zeros(BUCKETS)
+    total = positive = 0
     for features, label in labelled:
+        total, positive = total + 1, positive + label
         at = np.fromiter(features, np.int64, len(features))
         every[at] += 1
         toxic[at] += label
-    total, positive = len(labelled), sum(label for _, label in labelled)
     share = positive / total
     z = np.abs(toxic - every * share) / np.sqrt(every * share * (1 - share) + 1e-9)
     odds = np.log((toxic + 0.5) / (positive + 1)) - np.log((every - toxic + 0.5) / (total - positive + 1))
@@ -127,15 +129,15 @@ def fit(texts: Sequence[tuple[str, int]], penalty: float = 1.0, l2: float = 1e-4
     bias = float(np.log(share / (1 - share)))
     if len(set(labels.tolist())) < 2:
         return ToxicityModel({}, bias)
-    known: dict[bytes, set[int]] = {}
+    known: dict[bytes, array] = {}  # packed, as a sample has some hundred thousand words
 
     def featured(words: set[bytes]) -> set[int]:
         for word in words:
             if word not in known:
-                known[word] = _features(word)
+                known[word] = array("i", _features(word))
         return set().union(*map(known.__getitem__, words))
 
-    scale = _telling_features([(featured(_words(text)), label) for text, label in texts], least_z)
+    scale = _telling_features(((featured(_words(text)), label) for text, label in texts), least_z)
     place = {feature: k for k, feature in enumerate(scale)}
     own, changes = [], []
     for text, _ in texts:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiroll.session import shared_dir
+from epiroll.session import input_table as table
+from epiroll.session import written
 
 #: The ASCII white-space characters that separate words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -33,18 +34,6 @@ def remainder_of_id(doc_id, divisor: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored once as Parquet in the session's shared folder and read back.
-
-    Later steps then start from the stored rows: nothing is computed twice and
-    a lost executor costs only the tasks it was running.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/epiroll/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def rows_marked(docs: DataFrame, mark: Column, marks: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``mark`` is in the one column of ``marks``, one row for each mark, columns unchanged.
 
@@ -53,7 +42,3 @@ def rows_marked(docs: DataFrame, mark: Column, marks: DataFrame) -> DataFrame:
     name = f"mark_{uuid.uuid4().hex[:8]}"
     wanted = marks.toDF(name)
     return docs.withColumn(name, mark).join(wanted, name, "left_semi").dropDuplicates([name]).drop(name)
-
-
-def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")

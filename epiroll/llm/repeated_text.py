@@ -8,7 +8,8 @@ Identifiers are hashes of two identifiers, so tasks agree on them without
 sharing a sorted order, and Spark's grouping takes the place of the sort.
 
 Few positions have to leave their task.  All strings of the wanted length that
-share their smallest 16-byte bucket (their anchor) form a run.  A run that
+share their smallest bucket of a third of that length (their anchor) form a run.
+So long an anchor is rarely found twice but in copied text.  A run that
 occurs again as a whole is settled at once, and so is one whose anchor occurs
 in no other run.  Only the runs in between are refined string by string.
 """
@@ -69,11 +70,11 @@ def anchors(ids: np.ndarray, width: int) -> np.ndarray:
 def runs_of(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Start, number of strings, anchor and content identifier of every run of ``length``-byte strings in a text."""
     for at in range(0, len(data) - length + 1, CHUNK):
-        ids = gram_buckets(data[at:at + CHUNK + length - 1])
-        anchor = anchors(ids, length - GRAM + 1)
+        grams, part = gram_buckets(data[at:at + CHUNK + length - 1]), max(GRAM, length // 3)
+        ids, strings = refined(grams, part), refined(grams, length)
+        anchor = anchors(ids, length - part + 1)
         first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
         count = np.diff(np.append(first, len(anchor)))
-        strings = refined(ids, length)
         content = _mixed(strings[first], strings[first + count - 1]) + count.astype(np.uint64)
         yield first + at, count, ids[anchor[first]], content
 

@@ -1,18 +1,18 @@
 """Language-model scores from a Katz backoff model of word pairs.
 
-Counts of words and of word pairs are taken over all training texts and kept as
-tables.  Good-Turing discounts take some probability from rare pairs; a pair
-never seen gets its word's own probability times a backoff weight, chosen for
+Good-Turing discounts take some probability from rare pairs.  A pair never seen
+in training gets its word's own probability times a backoff weight, chosen for
 each history so that its probabilities add up to one exactly.  Words never seen
 share one unknown word, which gets what discounting leaves over.
 
-With ``p1`` a word's own probability and ``b`` the backoff weight of a history, a
-text's score is the sum of ``log p1 + log b`` over its tokens, plus a gain for
-each pair that the model has seen.  So no step needs more than the text's words
-and pairs joined with the tables.
+Pairs hardly repeat, so a table with a row for each would outgrow the corpus.
+Texts are therefore cut into chunks of about ``CHUNK`` tokens.  A chunk sends its
+distinct words and pairs, as sorted 64-bit hashes, to buckets by range of hash;
+each bucket adds up the counts of all chunks and replies to each.  One chunk is
+told to be the first with a pair, so that it alone adds the pair to its history's
+sums.  A very frequent word or pair is sent once by each chunk, like any other.
 
-Words are known by 64-bit hashes.  The end of a text is a token, and the history
-of its first word.
+The end of a text is a token, and the history of its first word.
 """
 
 from __future__ import annotations
@@ -23,111 +23,195 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from epiroll.llm.text import words_of, written
 
-#: Counts above this are trusted as they are.
-TRUSTED = 5
+#: Counts up to this get a Good-Turing discount; larger ones lose half a count, so that every history leaves something to unseen words.
+RARE = 5
+#: Tokens of a chunk (more only if one text has more), and tokens for each bucket of counts.
+CHUNK = 2_000_000
+BUCKET = 3_000_000
 #: No word is empty, so the end of a text is known by the hash of nothing.
-END = int(np.uint64(xxhash.xxh64_intdigest(b"", 0)).view(np.int64))
+END = xxhash.xxh64_intdigest(b"", 0)
+
+
+def _lists(**types: pa.DataType) -> dict[str, pa.DataType]:
+    return {name: pa.list_(of) for name, of in types.items()}
+
+
+LONG, DOUBLE, BOOL = pa.int64(), pa.float64(), pa.bool_()
+CHUNKS = pa.schema({"chunk": LONG} | _lists(doc_ids=LONG, held_out=BOOL, sizes=pa.int32(), words=LONG, places=pa.int32()))
+SENT = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "hashes": pa.binary()} | _lists(counts=LONG))
+REPLIES = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "types": LONG} | _lists(counts=LONG, first=BOOL, rare=LONG))
+DOC = pa.struct({"place": LONG, "doc_id": LONG, "held_out": BOOL, "n_tokens": LONG, "n_known": LONG, "base_score": DOUBLE, "score": DOUBLE})
+HISTORY = pa.struct({"history": LONG, "total": DOUBLE, "kept": DOUBLE, "covered": DOUBLE})
+UNSEEN = pa.struct({"place": LONG, "history": LONG, "n": LONG})
+PARTS = pa.schema({"chunk": LONG} | _lists(docs=DOC, histories=HISTORY, unseen=UNSEEN))
 
 
 def token_hashes(text: str | None) -> np.ndarray:
     """Hashes of the words of a text, ASCII letters lower-cased, and of its end."""
-    words = [*(text and words_of(text) or ()), b""]
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(bytes.lower, words), repeat(0)), np.uint64, len(words)).view(np.int64)
+    words = [*words_of(text), b""]
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(bytes.lower, words), repeat(0)), np.uint64, len(words))
 
 
-def discounts(times: dict[int, int]) -> list[float]:
-    """Good-Turing discount of counts 1 to ``TRUSTED``; ``times[r]`` things were counted r times.
+def discounts(times: list[int]) -> np.ndarray:
+    """Share that counts of 0 to ``RARE`` keep; ``times[r - 1]`` things were counted r times, for r up to ``RARE + 1``.
 
-    Where the formula gives no usable value, as in small or odd corpora, half a count is taken off.
+    Where the Good-Turing formula gives no usable value, as in small or odd corpora, half a count is taken off.
     """
-    cut = (TRUSTED + 1) * times.get(TRUSTED + 1, 0) / max(times.get(1, 0), 1)
-    found = []
-    for r in range(1, TRUSTED + 1):
-        ratio = (r + 1) * times.get(r + 1, 0) / (r * max(times.get(r, 0), 1))
-        discount = (ratio - cut) / (1 - cut) if cut < 1 else 0.0
-        found.append(discount if 0 < discount < 1 else 1 - 0.5 / r)
-    return found
+    cut = (RARE + 1) * times[RARE] / max(times[0], 1)
+    found = [0.0]
+    for r in range(1, RARE + 1):
+        ratio = (r + 1) * times[r] / (r * max(times[r - 1], 1))
+        share = (ratio - cut) / (1 - cut) if cut < 1 else 0.0
+        found.append(share if 0 < share < 1 else 1 - 0.5 / r)
+    return np.array(found)
 
 
-def _discounted(count: str, table: DataFrame) -> Column:
-    """``count`` times its discount, with the discounts taken from all counts of ``table``."""
-    rare = table.where(F.col(count) <= TRUSTED + 1).groupBy(count).agg(F.count("*").alias("times")).collect()
-    found = discounts({row[count]: row["times"] for row in rare})
-    value = F.col(count).cast("double")
-    return F.when(F.col(count) <= TRUSTED, value * F.element_at(F.array(*map(F.lit, found)), F.col(count).cast("int"))).otherwise(value)
+def discounted(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """What is left of ``counts``."""
+    return np.where(counts <= RARE, counts * shares[np.minimum(counts, RARE)], counts - 0.5)
 
 
-class KatzModel:
-    """Tables of a fitted model.
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as differences, equal bytes side by side: the leading zeros then compress away."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    ``words``: ``word``, ``count``, ``p1`` and ``backoff`` (log10 of its weight as a history);
-    ``pairs``: ``history``, ``word`` and ``p2``, the probability of a pair seen in training.
-    """
 
-    def __init__(self, tokens: DataFrame):
-        """Fit on ``tokens`` (``history``, ``word``; one row per token)."""
-        counts = written(tokens.groupBy("word").agg(F.count("*").alias("count")), "word-counts")
-        left = _discounted("count", counts)
-        self.tokens, self.types, kept = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(left), F.lit(0.0))).first()
-        total = self.tokens if kept < self.tokens - 1e-6 else self.tokens + 1  # always leave something for the unknown word
-        self.unknown = 1 - kept / total
-        own = counts.withColumn("p1", left / total)
-        pairs = written(tokens.groupBy("history", "word").agg(F.count("*").alias("count")), "pair-counts")
-        seen = pairs.withColumn("left", _discounted("count", pairs)).join(own.select("word", "p1"), "word")
-        sums = seen.groupBy("history").agg(F.sum("count").alias("total"), F.sum("left").alias("kept"), F.sum("p1").alias("covered"))
-        whole = F.col("total") + (F.col("kept") >= F.col("total") - 1e-6).cast("int")
-        histories = written(sums.select("history", whole.alias("whole"), F.log10(
-            (1 - F.col("kept") / whole) / F.greatest(1 - F.col("covered"), F.lit(self.unknown))).alias("backoff")), "histories")
-        self.words = written(own.join(histories.select(F.col("history").alias("word"), "backoff"), "word", "left"), "words")
-        self.pairs = written(
-            seen.join(histories, "history").select("history", "word", (F.col("left") / F.col("whole")).alias("p2"),
-                                                   (F.log10(F.col("left") / F.col("whole")) - F.log10("p1") - F.col("backoff")).alias("gain")),
-            "pairs")
-
-    def score(self, tokens: DataFrame) -> DataFrame:
-        """``key``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of texts given as ``tokens`` (``key``, ``history``, ``word``).
-
-        ``base_score`` is the log10 probability under word counts with one added to each.
-        """
-        base = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(self.tokens + self.types + 1)))
-        own = F.log10(F.coalesce("p1", F.lit(self.unknown))) + F.coalesce("backoff", F.lit(0.0))
-        by_word = tokens.groupBy("key", "word").agg(F.count("*").alias("n")).join(self.words, "word", "left").groupBy("key").agg(
-            F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * own).alias("own"),
-            F.sum(F.when(F.col("word") == END, F.col("n"))).alias("rows"))
-        by_pair = tokens.join(self.pairs, ["history", "word"]).groupBy("key").agg(F.sum("gain").alias("gain"))
-        both = by_word.join(by_pair, "key", "left")  # rows that repeat a text share its key, and each has one end
-        return both.select(
-            "key", (F.col("n_tokens") / F.col("rows")).cast("long").alias("n_tokens"), (F.col("n_known") / F.col("rows")).cast("long").alias("n_known"),
-            (F.col("base_score") / F.col("rows")).alias("base_score"),
-            ((F.col("own") + F.coalesce("gain", F.lit(0.0))) / F.col("rows")).alias("score"))
-
-
-def tokens_of(texts: DataFrame) -> DataFrame:
-    """``key``, ``history`` and ``word`` for every token of ``texts`` (``key``, ``text``)."""
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel().cumsum(dtype=np.uint64)
+
+
+def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
+
+
+class Chunk:
+    """The tokens of one chunk: for each, its text's ``place``, its ``word``, its ``history`` and its ``pair`` as positions in lists of distinct ones."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.doc_ids = row["doc_ids"].values
+        self.held_out, self.sizes, words, self.word = (row[k].values.to_numpy(zero_copy_only=False) for k in ("held_out", "sizes", "words", "places"))
+        self.words = words.view(np.uint64)
+        self.place = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.history = np.roll(self.word, 1)  # every text ends with END, and so does the one before
+        one, two = self.words[self.history], self.words[self.word]
+        mixed = (one ^ (two >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + two * np.uint64(0xC2B2AE3D27D4EB4F)
+        self.pairs, self.example, self.pair = np.unique(mixed ^ (mixed >> np.uint64(32)), return_index=True, return_inverse=True)
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """``texts`` (``doc_id``, ``text``, ``held_out``) as chunks of tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, docs, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def chunk() -> pa.RecordBatch:
+            words, places = np.unique(np.concatenate([d[2] for d in docs]), return_inverse=True)
+            return _rows(CHUNKS, [(number, [d[0] for d in docs], [d[1] for d in docs], [len(d[2]) for d in docs], words.view(np.int64), places.astype(np.int32))])
+
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                words = [token_hashes(text.as_py()) for text in part.column(1)]
-                keys = np.repeat(part.column(0).to_numpy(), [len(w) for w in words])
-                histories = [np.concatenate([[END], w[:-1]]) for w in words]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(np.concatenate(histories)), pa.array(np.concatenate(words))], names=["key", "history", "word"])
+            for doc_id, text, held_out in zip(*batch.columns):
+                docs.append((doc_id.as_py(), held_out.as_py(), token_hashes(text.as_py())))
+                size += len(docs[-1][2])
+                if size >= CHUNK:
+                    yield chunk()
+                    number, docs, size = number + 1, [], 0
+        if docs:
+            yield chunk()
+
+    return written(texts.select("doc_id", "text", "held_out").mapInArrow(cut, from_arrow_schema(CHUNKS)), "token-chunks")
 
-    return texts.select("key", "text").mapInArrow(cut, "key long, history long, word long")
+
+def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk and bucket, the training counts of the chunk's words and pairs in all chunks."""
+    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                row = {name: batch.column(name)[at] for name in batch.schema.names}
+                own = Chunk(row)
+                trained = ~own.held_out[own.place]
+                for pairs, hashes, which in ((False, own.words, own.word), (True, own.pairs, own.pair)):
+                    counts = np.bincount(which[trained], minlength=len(hashes))
+                    ends = [0, *np.searchsorted(hashes, edges), len(hashes)]
+                    yield _rows(SENT, [(b, pairs, row["chunk"].as_py(), _packed(hashes[i:j]), counts[i:j])
+                                       for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j])
+
+    def add_up(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
+        parts = [_unpacked(data.as_py()) for data in sent["hashes"]]
+        _, example, which = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        counts = np.concatenate([c.values.to_numpy() for c in sent["counts"]])
+        totals = np.bincount(which, weights=counts).astype(np.int64)[which]
+        first = np.zeros(len(which), dtype=bool)
+        first[example] = True
+        first &= totals > 0
+        rows, at = [], 0
+        for chunk, part in zip(sent["chunk"].to_pylist(), parts):
+            total, new = totals[at:at + len(part)], first[at:at + len(part)]
+            rare = np.bincount(np.minimum(total[new], RARE + 2), minlength=RARE + 3)[1:RARE + 2]
+            rows.append((key[0].as_py(), key[1].as_py(), chunk, int(new.sum()), total, new, rare))
+            at += len(part)
+        return pa.Table.from_batches([_rows(REPLIES, rows)])
+
+    return written(chunks.mapInArrow(send, from_arrow_schema(SENT)).groupBy("bucket", "pairs").applyInArrow(add_up, from_arrow_schema(REPLIES)), "token-counts")
 
 
 def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Scores of every row of ``docs`` under a model of the rows that are not ``held_out``; null texts count as empty."""
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                        F.coalesce(held_out, F.lit(False)).alias("held_out")).withColumn("key", F.xxhash64("doc_id", "text"))
-    model = KatzModel(tokens_of(texts.where(~F.col("held_out"))))
-    return texts.select("doc_id", "held_out", "key").join(model.score(tokens_of(texts)), "key").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    """Scores of every row of ``docs`` under a model of the rows that are not ``held_out``; null texts count as empty.
+
+    ``score`` is the text's log10 probability, ``base_score`` that under word counts with one added to each,
+    ``n_known`` the number of its tokens seen in training, and ``train_tokens`` the size of the training texts.
+    """
+    chunks = _chunks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                                 F.coalesce(held_out, F.lit(False)).alias("held_out")))
+    size = F.aggregate(F.arrays_zip("sizes", "held_out"), F.lit(0).cast("long"), lambda n, d: n + F.when(d["held_out"], 0).otherwise(d["sizes"]))
+    every, trained = chunks.agg(F.coalesce(F.sum(F.size("places")), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first()
+    counts = _counted(chunks, 1 + every // BUCKET)
+    facts = {row["pairs"]: row for row in counts.groupBy("pairs").agg(
+        F.sum("types").alias("types"), F.array(*[F.sum(F.col("rare")[r]) for r in range(RARE + 1)]).alias("rare")).collect()}
+    types = facts[False]["types"] if facts else 0
+    word_rare, pair_rare = (facts[k]["rare"] if facts else [0] * (RARE + 1) for k in (False, True))
+    word_shares, pair_shares = discounts(word_rare), discounts(pair_rare)
+    lost = sum(r * n * (1 - word_shares[r]) for r, n in enumerate(word_rare[:RARE], 1)) + (types - sum(word_rare[:RARE])) / 2
+    unknown = lost / trained if trained else 1.0
+
+    def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        own = Chunk({name: chunk[name][0] for name in chunk.column_names})
+        replies = replies.sort_by([("pairs", "ascending"), ("bucket", "ascending")])
+        count, first = (np.concatenate([c.values.to_numpy(zero_copy_only=False) for c in replies[k]]) for k in ("counts", "first"))
+        words, pairs, first = count[:len(own.words)], count[len(own.words):], first[len(own.words):]
+        p1 = np.where(words > 0, discounted(words, word_shares) / max(trained, 1), unknown)
+        left = discounted(pairs, pair_shares)
+
+        new = own.example[first]  # a token of each pair that this chunk answers for
+        sums = [np.bincount(own.history[new], weights=w, minlength=len(words)) for w in (pairs[first], left[first], p1[own.word[new]])]
+        met = np.flatnonzero(sums[0])
+        histories = zip(own.words.view(np.int64)[met].tolist(), *(s[met].tolist() for s in sums))
+
+        seen = pairs[own.pair] > 0
+        logs = np.log10(p1)[own.word]
+        logs[seen] = np.log10(left[own.pair[seen]] / words[own.history[seen]])
+        base = np.log10((words + 1) / (trained + types + 1))[own.word]
+        known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (words[own.word] > 0, base, logs))
+        rows = zip(range(len(own.sizes)), own.doc_ids.to_pylist(), own.held_out.tolist(), own.sizes.tolist(), known.astype(int).tolist(), base.tolist(), logs.tolist())
+        backed, times = np.unique(own.place[~seen] * len(words) + own.history[~seen], return_counts=True)
+        unseen = zip((backed // len(words)).tolist(), own.words.view(np.int64)[backed % len(words)].tolist(), times.tolist())
+        parts = [[dict(zip((f.name for f in of), row)) for row in part] for of, part in ((DOC, rows), (HISTORY, histories), (UNSEEN, unseen))]
+        return pa.Table.from_batches([_rows(PARTS, [(chunk["chunk"][0].as_py(), *parts)])])
+
+    parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "pairs", "bucket", "counts", "first").groupBy("chunk"))
+                    .applyInArrow(score, from_arrow_schema(PARTS)), "scored-chunks")
+    backoff = F.log10((1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("covered"), F.lit(float(unknown))))
+    weights = parts.select(F.inline("histories")).groupBy("history").agg(
+        *[F.sum(c).alias(c) for c in ("total", "kept", "covered")]).select("history", backoff.alias("backoff"))
+    backed = parts.select("chunk", F.inline("unseen")).join(weights, "history").groupBy("chunk", "place").agg(F.sum(F.col("n") * F.col("backoff")).alias("more"))
+    return parts.select("chunk", F.inline("docs")).join(backed, ["chunk", "place"], "left").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score",
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

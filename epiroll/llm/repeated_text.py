@@ -47,9 +47,8 @@ def gram_buckets(data: np.ndarray) -> np.ndarray:
     return ids
 
 
-def refined(ids: np.ndarray, length: int) -> np.ndarray:
-    """Identifiers of the ``length`` bytes that start at each position, from those of ``GRAM`` bytes."""
-    have = GRAM
+def refined(ids: np.ndarray, length: int, have: int = GRAM) -> np.ndarray:
+    """Identifiers of the ``length`` bytes that start at each position, from those of ``have`` bytes."""
     while have < length:
         step = min(have, length - have)
         ids, have = _mixed(ids[:-step], ids[step:]), have + step
@@ -70,8 +69,9 @@ def anchors(ids: np.ndarray, width: int) -> np.ndarray:
 def runs_of(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Start, number of strings, anchor and content identifier of every run of ``length``-byte strings in a text."""
     for at in range(0, len(data) - length + 1, CHUNK):
-        grams, part = gram_buckets(data[at:at + CHUNK + length - 1]), max(GRAM, length // 3)
-        ids, strings = refined(grams, part), refined(grams, length)
+        part = max(GRAM, length // 3)
+        ids = refined(gram_buckets(data[at:at + CHUNK + length - 1]), part)
+        strings = refined(ids, length, part)
         anchor = anchors(ids, length - part + 1)
         first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
         count = np.diff(np.append(first, len(anchor)))
@@ -116,12 +116,13 @@ def without_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
                 yield _table({"key": (key, pa.int64()), "start": (start, pa.int64()), "count": (count, pa.int32()),
                               "anchor": (anchor.view(np.int64), pa.int64()), "content": (whole.view(np.int64), pa.int64())})
 
-    runs = (texts.where(F.length("data") >= length).select("key", "data")
-            .mapInArrow(find, "key long, start long, count int, anchor long, content long"))
-    contents = written(runs.groupBy("anchor", "content").agg(
+    runs = written(texts.where(F.length("data") >= length).select("key", "data")
+                   .mapInArrow(find, "key long, start long, count int, anchor long, content long"), "runs")
+    shared = written(runs.groupBy("anchor").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
+                     .where("times > 1"), "shared-anchors")
+    contents = written(runs.join(shared.where("low != high"), "anchor", "left_semi").groupBy("content").agg(
         F.count("*").alias("times"), F.min(F.struct("key", "start", "count")).alias("first")), "run-contents")
-    crowded = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
-    unsettled = contents.join(crowded, "anchor", "left_semi").select(
+    unsettled = contents.select(
         "first.key", F.struct("first.start", "first.count", "content", (F.col("times") > 1).alias("settled")).alias("run"))
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,8 @@ def without_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id",
     again = written(strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string"), "repeated-strings")
     partly = (strings.where("content IS NOT NULL").join(again, "string").groupBy("content")
               .agg(F.collect_list("place").alias("places")))
-    wholly = contents.where("times > 1").select("content", F.lit(None).cast("array<int>").alias("places"))
+    wholly = (shared.where("low = high").select(F.col("low").alias("content")).unionByName(contents.where("times > 1").select("content"))
+              .withColumn("places", F.lit(None).cast("array<int>")))
     repeated = written(wholly.unionByName(partly), "repeated-runs")
     spans = runs.select("key", "start", "count", "content").join(repeated, "content").groupBy("key").agg(
         F.collect_set(F.struct("start", "count", "places")).alias("runs"))

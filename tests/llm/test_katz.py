@@ -1,7 +1,9 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epiroll.llm import katz
 from epiroll.llm.text import remainder_of_id
@@ -11,48 +13,58 @@ def tokens(text):
     return [w for w in (text or "").lower().split()] + [None]
 
 
-@pytest.fixture(scope="module")
-def small(spark):
+def counted_rare(counts):
+    times = Counter(counts.values())
+    return katz.discounts([times[r] for r in range(1, katz.RARE + 2)])
+
+
+class PlainKatz:
+    """The same model with plain dictionaries."""
+
+    def __init__(self, texts):
+        self.words, self.pairs = Counter(), Counter()
+        for text in texts:
+            self.words.update(tokens(text))
+            self.pairs.update(zip([None, *tokens(text)], tokens(text)))
+        self.total = sum(self.words.values())
+        self.shares = counted_rare(self.words), counted_rare(self.pairs)
+        self.unknown = 1 - sum(map(self.own, self.words))
+
+    def own(self, word):
+        return katz.discounted(np.array(self.words[word]), self.shares[0]) / self.total if word in self.words else self.unknown
+
+    def probability(self, history, word):
+        if (history, word) in self.pairs:
+            return katz.discounted(np.array(self.pairs[history, word]), self.shares[1]) / self.words[history]
+        if history not in self.words:
+            return self.own(word)
+        seen = [w for h, w in self.pairs if h == history]
+        return (1 - sum(self.probability(history, w) for w in seen)) / (1 - sum(map(self.own, seen))) * self.own(word)
+
+
+@pytest.mark.parametrize("chunk, bucket", [(katz.CHUNK, katz.BUCKET), (40, 100)])
+def test_scores_match_a_plain_model_token_by_token(spark, monkeypatch, chunk, bucket):
+    monkeypatch.setattr(katz, "CHUNK", chunk)
+    monkeypatch.setattr(katz, "BUCKET", bucket)
     texts = [f"the {'cat' if k % 3 else 'dog'} w{k % 17} sat on the x{k} {'mat' if k % 2 else 'MAT'}" for k in range(60)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
-    return texts, katz.KatzModel(katz.tokens_of(docs))
-
-
-def test_every_history_adds_up_to_one(small):
-    texts, model = small
-    words = {r.word: r for r in model.words.collect()}
-    pairs = {}
-    for r in model.pairs.collect():
-        pairs.setdefault(r.history, {})[r.word] = r.p2
-    assert sum(w.p1 for w in words.values()) + model.unknown == pytest.approx(1)
-    for history, seen in pairs.items():
-        rest = model.unknown + sum(w.p1 for w in words.values() if w.word not in seen)
-        assert sum(seen.values()) + 10 ** words[history].backoff * rest == pytest.approx(1)
-
-
-def test_scores_match_the_recursion_token_by_token(spark, small):
-    texts, model = small
-    p1 = {r.word: (r.p1, r["count"], r.backoff or 0.0) for r in model.words.collect()}
-    p2 = {(r.history, r.word): r.p2 for r in model.pairs.collect()}
-    probes = [(1, "The cat sat on a zebra"), (2, ""), (3, None), (4, texts[5]), (5, "zebra zebra")]
-    got = {r.key: r for r in model.score(katz.tokens_of(spark.createDataFrame(probes, "key long, text string"))).collect()}
-    counts = Counter(t for text in texts for t in tokens(text))
-    total = sum(counts.values())
-    for key, text in probes:
-        want, history = 0.0, katz.END
-        for word in katz.token_hashes(text).tolist():
-            own = p1.get(word, (model.unknown,))[0]
-            want += math.log10(p2[history, word]) if (history, word) in p2 else math.log10(own) + p1.get(history, (0, 0, 0.0))[2]
-            history = word
-        assert got[key].score == pytest.approx(want)
-        assert got[key].n_known == sum(t in counts for t in tokens(text)) and got[key].n_tokens == len(tokens(text))
-        assert got[key].base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens(text)))
+    probes = ["The cat sat on a zebra", "", None, texts[5], "zebra zebra", "sat dog the the"]
+    docs = spark.createDataFrame(list(enumerate(texts + probes)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in katz.scored(docs, F.col("doc_id") >= 60).collect()}
+    plain = PlainKatz(texts)
+    for history in plain.words:
+        assert sum(plain.probability(history, w) for w in [*plain.words, "never seen"]) == pytest.approx(1)
+    for number, text in enumerate(texts + probes):
+        own, row = tokens(text), got[number]
+        assert row.score == pytest.approx(sum(math.log10(plain.probability(h, w)) for h, w in zip([None, *own], own)))
+        assert row.base_score == pytest.approx(sum(math.log10((plain.words[t] + 1) / (plain.total + len(plain.words) + 1)) for t in own))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in plain.words for t in own), plain.total)
 
 
 def test_odd_rows_and_held_out_texts(odd_docs, no_docs):
     rows = katz.scored(odd_docs, remainder_of_id("doc_id", 7) == 2).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 for r in rows)
     assert katz.scored(no_docs, remainder_of_id("doc_id", 7) == 2).count() == 0
+    assert all(r.train_tokens == 0 for r in katz.scored(odd_docs, F.lit(True)).collect())
 
 
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, small_dir):

@@ -288,6 +288,16 @@ def weekly_incidence(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.weekly_incidence(_cases_weekly(spark, input_dir), _t(spark, input_dir, "population_estimates"))
 
 
+def city_weather(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly temperatures of six cities, from the nearest station with a reading on each day."""
+    return analysis.city_weather(_weather_daily(spark, input_dir), _t(spark, input_dir, "places"))
+
+
+def ili_nowcast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Latest weekly ILI counts, corrected for reports still to come."""
+    return analysis.ili_nowcast(daily.ili_entries(_t(spark, input_dir, "ili_envelopes"), _t(spark, input_dir, "region_codes")))
+
+
 def weekly_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cases, ILI, temperature and rates of every region and epidemiological week, side by side."""
     return analysis.weekly_panel(

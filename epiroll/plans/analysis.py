@@ -504,3 +504,49 @@ def case_ili_lag_correlation(cases_ili: DataFrame, max_lag_weeks: int = 4) -> Da
     ok = (F.col("weeks") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
     return stats.select("region", F.col("lag_weeks").cast("int").alias("lag_weeks"), "weeks",
                         F.when(ok, F.col("r")).alias("r"))
+
+
+# ---------------------------------------------------------------- cities and late reports
+
+
+def city_weather(weather_daily: DataFrame, places: DataFrame, cities: dict[str, tuple[float, float]] = settings.CITIES) -> DataFrame:
+    """Weekly Fahrenheit temperatures per city, each day from the nearest station with a mean temperature.
+
+    Stations with impossible coordinates are left out, and the smaller code wins
+    between equally near ones.  Tasks keep one candidate per city and day, so the
+    shuffle does not grow with the number of stations.
+    """
+    stations = places.filter((F.abs("lat") <= 90) & (F.abs("lon") <= 180)).select("location", "lat", "lon")
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("city"), F.lit(lat).alias("lat"), F.lit(lon).alias("lon"))
+                                for c, (lat, lon) in cities.items()]))
+    haversine = (F.pow(F.sin(F.radians(F.col("lat") - F.col("to.lat")) / 2), 2)
+                 + F.cos(F.radians("lat")) * F.cos(F.radians("to.lat")) * F.pow(F.sin(F.radians(F.col("lon") - F.col("to.lon")) / 2), 2))
+    near = stations.withColumn("to", named).groupBy("location").agg(
+        F.collect_list(F.struct("to.city", haversine.alias("distance"))).alias("cities"))
+    days = in_date_range(weather_daily, "date", settings.STUDY_START, settings.STUDY_END).filter(F.col("tavg").isNotNull())
+    taken = days.join(near, "location").select("*", F.inline("cities")).groupBy("city", "date").agg(
+        F.min_by(F.struct("location", "tavg", "tmin", "tmax"), F.struct("distance", "location")).alias("day"))
+    return taken.groupBy("city", monday_week_id("date").alias("week_id")).agg(
+        *[F.avg(celsius_to_fahrenheit(f"day.{c}")).alias(f"{c}_f") for c in ("tavg", "tmin", "tmax")],
+        F.count("*").alias("days"), F.countDistinct("day.location").alias("stations"))
+
+
+def ili_nowcast(entries: DataFrame, as_of: dt.date = settings.STUDY_END, settled_weeks: int = settings.SETTLED_WEEKS) -> DataFrame:
+    """Latest ILI count per region and week, scaled up by how complete counts of that age have been.
+
+    ``entries`` are loadable ILI entries, repeats included; those requested from ``as_of`` on are
+    ignored.  A week whose latest report came ``settled_weeks`` or more after its Sunday is complete.
+    """
+    known = entries.filter(F.col("num_ili").isNotNull() & (F.col("requested_at") < F.lit(as_of).cast("timestamp_ntz")))
+    delay = F.floor(F.datediff("requested_at", "date") / 7).cast("int")
+    ages = known.withColumn("delay_weeks", delay).groupBy("region_key", "date", "delay_weeks").agg(
+        F.sum("num_ili").alias("reported"), F.count("*").alias("reports"),
+        F.max(F.struct("requested_at", "envelope_id", "pos", "num_ili", "delay_weeks")).alias("last"))
+    ages = ages.withColumn("latest", F.max("last").over(Window.partitionBy("region_key", "date")))
+    settled = F.col("latest.delay_weeks") >= settled_weeks
+    shares = ages.filter(settled).groupBy("delay_weeks").agg(
+        F.try_divide(F.sum("reported"), F.sum(F.col("reports") * F.col("latest.num_ili"))).alias("share"))
+    weeks = ages.filter(F.col("delay_weeks") == F.col("latest.delay_weeks")).join(shares, "delay_weeks", "left")
+    return weeks.withColumn("completeness", F.when(settled, 1.0).otherwise(F.col("share"))).select(
+        "region_key", "date", "latest.num_ili", "delay_weeks", "completeness",
+        F.try_divide("latest.num_ili", "completeness").alias("nowcast"))

@@ -537,6 +537,42 @@ SELECT series, week_id, weekly_cases, doc_id FROM (
     SELECT *, row_number() OVER (PARTITION BY series, week_id ORDER BY fetched_at DESC, doc_id DESC) AS rn
     FROM doc_weekly) WHERE rn = 1"""
 
+CITY_WEATHER = f"""
+WITH {_WEATHER_DAILY},
+cities(city, clat, clon) AS (VALUES
+    ('Detroit', 42.3314, -83.0458), ('New York', 40.7128, -74.0060), ('Los Angeles', 34.0522, -118.2437),
+    ('Chicago', 41.8781, -87.6298), ('Houston', 29.7604, -95.3698), ('Miami', 25.7617, -80.1918)),
+near AS (
+    SELECT city, location, acos(least(1, sin(radians(lat)) * sin(radians(clat))
+               + cos(radians(lat)) * cos(radians(clat)) * cos(radians(lon - clon)))) AS distance
+    FROM places, cities WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+taken AS (
+    SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY distance, location) AS rn
+    FROM weather_daily JOIN near USING (location) WHERE tavg IS NOT NULL AND date BETWEEN {_START} AND {_END})
+SELECT city, {_monday_id('date')} AS week_id, avg({_f('tavg')}) AS tavg_f, avg({_f('tmin')}) AS tmin_f, avg({_f('tmax')}) AS tmax_f,
+       count(*) AS days, count(DISTINCT location) AS stations
+FROM taken WHERE rn = 1 GROUP BY ALL"""
+
+ILI_NOWCAST = f"""
+WITH {_ILI_FEED},
+reports AS (
+    SELECT region_key, {_epiweek_start('epiweek')} AS date, num_ili, requested_at, envelope_id, pos
+    FROM ili_feed JOIN region_codes USING (region)
+    WHERE epiweek BETWEEN 202010 AND 202310 AND num_ili IS NOT NULL AND requested_at < TIMESTAMP '2023-03-01'),
+aged AS (
+    SELECT *, CAST(floor(date_diff('day', date, CAST(requested_at AS DATE)) / 7.0) AS INTEGER) AS delay_weeks
+    FROM reports WHERE date IS NOT NULL),
+latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY region_key, date ORDER BY requested_at DESC, envelope_id DESC, pos DESC) AS rn FROM aged) WHERE rn = 1),
+shares AS (
+    SELECT a.delay_weeks, sum(a.num_ili) / nullif(CAST(sum(l.num_ili) AS DOUBLE), 0) AS share
+    FROM aged a JOIN latest l USING (region_key, date) WHERE l.delay_weeks >= 8 GROUP BY ALL),
+result AS (
+    SELECT region_key, date, num_ili, delay_weeks, CASE WHEN delay_weeks >= 8 THEN 1.0::DOUBLE ELSE share END AS completeness
+    FROM latest LEFT JOIN shares USING (delay_weeks))
+SELECT *, num_ili / nullif(completeness, 0) AS nowcast FROM result"""
+
 # Jobs whose result equals another's by definition: the streamed loads end in
 # the batch loads' tables, and a restarted full load in the full load's report.
 WEATHER_STREAM_REFRESH = LOAD_WEATHER

@@ -30,6 +30,19 @@ SEASONS = (
     (dt.date(2022, 12, 1), dt.date(2023, 2, 28), "Winter Months"),
 )
 
+# Cities with weather of their own: latitude and longitude in degrees.
+CITIES = {
+    "Detroit": (42.3314, -83.0458),
+    "New York": (40.7128, -74.0060),
+    "Los Angeles": (34.0522, -118.2437),
+    "Chicago": (41.8781, -87.6298),
+    "Houston": (29.7604, -95.3698),
+    "Miami": (25.7617, -80.1918),
+}
+
+# ILI counts are taken as complete this many weeks after their week began.
+SETTLED_WEEKS = 8
+
 # Staged loading: trial runs of a fixed slice size, then one run offering all rows.
 TRIAL_RUNS = 4
 SLICE_SIZE = 25

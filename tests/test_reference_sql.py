@@ -21,6 +21,7 @@ ODD_JOBS = [
     "insert_if_absent_weather", "insert_if_absent_cases", "latest_daily_cases", "cumulative_to_daily",
     "load_cases", "load_ili", "weather_conflicts", "weather_repeated_rows", "weather_orphans",
     "case_doc_revisions", "ili_revisions", "latest_ili", "seasonal_report", "case_feed_rejects",
+    "city_weather", "ili_nowcast",
 ]
 
 

@@ -33,8 +33,8 @@ from epiroll.llm.text import words_of, written
 #: Counts up to this get a Good-Turing discount; larger ones lose half a count, so that every history leaves something to unseen words.
 RARE = 5
 #: Tokens of a chunk (more only if one text has more), and tokens for each bucket of counts.
-CHUNK = 2_000_000
-BUCKET = 3_000_000
+CHUNK = 1_000_000
+BUCKET = 2_000_000
 #: No word is empty, so the end of a text is known by the hash of nothing.
 END = xxhash.xxh64_intdigest(b"", 0)
 
@@ -44,9 +44,10 @@ def _lists(**types: pa.DataType) -> dict[str, pa.DataType]:
 
 
 LONG, DOUBLE, BOOL = pa.int64(), pa.float64(), pa.bool_()
-CHUNKS = pa.schema({"chunk": LONG} | _lists(doc_ids=LONG, held_out=BOOL, sizes=pa.int32(), words=LONG, places=pa.int32()))
-SENT = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "hashes": pa.binary()} | _lists(counts=LONG))
-REPLIES = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "types": LONG} | _lists(counts=LONG, first=BOOL, rare=LONG))
+BYTES = pa.binary()
+CHUNKS = pa.schema({"chunk": LONG, "words": BYTES, "places": BYTES} | _lists(doc_ids=LONG, held_out=BOOL, sizes=LONG))
+SENT = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "hashes": BYTES, "counts": BYTES})
+REPLIES = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "types": LONG, "counts": BYTES, "first": BYTES} | _lists(rare=LONG))
 DOC = pa.struct({"place": LONG, "doc_id": LONG, "held_out": BOOL, "n_tokens": LONG, "n_known": LONG, "base_score": DOUBLE, "score": DOUBLE})
 HISTORY = pa.struct({"history": LONG, "total": DOUBLE, "kept": DOUBLE, "covered": DOUBLE})
 UNSEEN = pa.struct({"place": LONG, "history": LONG, "n": LONG})
@@ -78,26 +79,42 @@ def discounted(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.where(counts <= RARE, counts * shares[np.minimum(counts, RARE)], counts - 0.5)
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as differences, equal bytes side by side: the leading zeros then compress away."""
-    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes side by side, then their second ones, and so on: those that are mostly zero compress away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel().cumsum(dtype=np.uint64)
+def _unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
+    columns = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(dtype).ravel()
+
+
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, as differences."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(data: pa.Scalar) -> np.ndarray:
+    return _unpacked(data, np.uint64).cumsum(dtype=np.uint64)
 
 
 def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
 
 
+def _structs(of: pa.StructType, columns: tuple) -> pa.ListArray:
+    """One list with a struct for each row of ``columns``."""
+    structs = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, of)], fields=list(of))
+    return pa.ListArray.from_arrays(pa.array([0, len(structs)], pa.int32()), structs)
+
+
 class Chunk:
     """The tokens of one chunk: for each, its text's ``place``, its ``word``, its ``history`` and its ``pair`` as positions in lists of distinct ones."""
 
     def __init__(self, row: dict[str, pa.Scalar]):
         self.doc_ids = row["doc_ids"].values
-        self.held_out, self.sizes, words, self.word = (row[k].values.to_numpy(zero_copy_only=False) for k in ("held_out", "sizes", "words", "places"))
-        self.words = words.view(np.uint64)
+        self.held_out, self.sizes = (row[k].values.to_numpy(zero_copy_only=False) for k in ("held_out", "sizes"))
+        self.words, self.word = _unpacked_hashes(row["words"]), _unpacked(row["places"], np.int32)
         self.place = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.history = np.roll(self.word, 1)  # every text ends with END, and so does the one before
         one, two = self.words[self.history], self.words[self.word]
@@ -113,7 +130,8 @@ def _chunks(texts: DataFrame) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             words, places = np.unique(np.concatenate([d[2] for d in docs]), return_inverse=True)
-            return _rows(CHUNKS, [(number, [d[0] for d in docs], [d[1] for d in docs], [len(d[2]) for d in docs], words.view(np.int64), places.astype(np.int32))])
+            return _rows(CHUNKS, [(number, _packed_hashes(words), _packed(places.astype(np.int32)),
+                                   [d[0] for d in docs], [d[1] for d in docs], [len(d[2]) for d in docs])])
 
         for batch in batches:
             for doc_id, text, held_out in zip(*batch.columns):
@@ -141,13 +159,13 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
                 for pairs, hashes, which in ((False, own.words, own.word), (True, own.pairs, own.pair)):
                     counts = np.bincount(which[trained], minlength=len(hashes))
                     ends = [0, *np.searchsorted(hashes, edges), len(hashes)]
-                    yield _rows(SENT, [(b, pairs, row["chunk"].as_py(), _packed(hashes[i:j]), counts[i:j])
+                    yield _rows(SENT, [(b, pairs, row["chunk"].as_py(), _packed_hashes(hashes[i:j]), _packed(counts[i:j]))
                                        for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j])
 
     def add_up(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
-        parts = [_unpacked(data.as_py()) for data in sent["hashes"]]
+        parts = list(map(_unpacked_hashes, sent["hashes"]))
         _, example, which = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
-        counts = np.concatenate([c.values.to_numpy() for c in sent["counts"]])
+        counts = np.concatenate([_unpacked(c, np.int64) for c in sent["counts"]])
         totals = np.bincount(which, weights=counts).astype(np.int64)[which]
         first = np.zeros(len(which), dtype=bool)
         first[example] = True
@@ -156,7 +174,7 @@ def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
         for chunk, part in zip(sent["chunk"].to_pylist(), parts):
             total, new = totals[at:at + len(part)], first[at:at + len(part)]
             rare = np.bincount(np.minimum(total[new], RARE + 2), minlength=RARE + 3)[1:RARE + 2]
-            rows.append((key[0].as_py(), key[1].as_py(), chunk, int(new.sum()), total, new, rare))
+            rows.append((key[0].as_py(), key[1].as_py(), chunk, int(new.sum()), _packed(total), np.packbits(new).tobytes(), rare))
             at += len(part)
         return pa.Table.from_batches([_rows(REPLIES, rows)])
 
@@ -171,8 +189,8 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
     """
     chunks = _chunks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                                  F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    size = F.aggregate(F.arrays_zip("sizes", "held_out"), F.lit(0).cast("long"), lambda n, d: n + F.when(d["held_out"], 0).otherwise(d["sizes"]))
-    every, trained = chunks.agg(F.coalesce(F.sum(F.size("places")), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first()
+    sizes = chunks.select(F.inline(F.arrays_zip("sizes", "held_out")))
+    every, trained = sizes.agg(F.coalesce(F.sum("sizes"), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("sizes"))), F.lit(0))).first()
     counts = _counted(chunks, 1 + every // BUCKET)
     facts = {row["pairs"]: row for row in counts.groupBy("pairs").agg(
         F.sum("types").alias("types"), F.array(*[F.sum(F.col("rare")[r]) for r in range(RARE + 1)]).alias("rare")).collect()}
@@ -185,26 +203,28 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         own = Chunk({name: chunk[name][0] for name in chunk.column_names})
         replies = replies.sort_by([("pairs", "ascending"), ("bucket", "ascending")])
-        count, first = (np.concatenate([c.values.to_numpy(zero_copy_only=False) for c in replies[k]]) for k in ("counts", "first"))
-        words, pairs, first = count[:len(own.words)], count[len(own.words):], first[len(own.words):]
+        counts = [_unpacked(c, np.int64) for c in replies["counts"]]
+        first = np.concatenate([np.unpackbits(np.frombuffer(f.as_buffer(), np.uint8), count=len(c)) for f, c in zip(replies["first"], counts)])
+        words, pairs = np.split(np.concatenate(counts), [len(own.words)])
+        first = first[len(words):].astype(bool)
         p1 = np.where(words > 0, discounted(words, word_shares) / max(trained, 1), unknown)
         left = discounted(pairs, pair_shares)
 
         new = own.example[first]  # a token of each pair that this chunk answers for
         sums = [np.bincount(own.history[new], weights=w, minlength=len(words)) for w in (pairs[first], left[first], p1[own.word[new]])]
         met = np.flatnonzero(sums[0])
-        histories = zip(own.words.view(np.int64)[met].tolist(), *(s[met].tolist() for s in sums))
+        histories = own.words.view(np.int64)[met], *(s[met] for s in sums)
 
         seen = pairs[own.pair] > 0
         logs = np.log10(p1)[own.word]
         logs[seen] = np.log10(left[own.pair[seen]] / words[own.history[seen]])
         base = np.log10((words + 1) / (trained + types + 1))[own.word]
         known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (words[own.word] > 0, base, logs))
-        rows = zip(range(len(own.sizes)), own.doc_ids.to_pylist(), own.held_out.tolist(), own.sizes.tolist(), known.astype(int).tolist(), base.tolist(), logs.tolist())
+        rows = np.arange(len(own.sizes)), own.doc_ids, own.held_out, own.sizes, known.astype(np.int64), base, logs
         backed, times = np.unique(own.place[~seen] * len(words) + own.history[~seen], return_counts=True)
-        unseen = zip((backed // len(words)).tolist(), own.words.view(np.int64)[backed % len(words)].tolist(), times.tolist())
-        parts = [[dict(zip((f.name for f in of), row)) for row in part] for of, part in ((DOC, rows), (HISTORY, histories), (UNSEEN, unseen))]
-        return pa.Table.from_batches([_rows(PARTS, [(chunk["chunk"][0].as_py(), *parts)])])
+        unseen = backed // len(words), own.words.view(np.int64)[backed % len(words)], times
+        lists = [_structs(of, columns) for of, columns in ((DOC, rows), (HISTORY, histories), (UNSEEN, unseen))]
+        return pa.Table.from_arrays([chunk["chunk"].combine_chunks(), *lists], schema=PARTS)
 
     parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "pairs", "bucket", "counts", "first").groupBy("chunk"))
                     .applyInArrow(score, from_arrow_schema(PARTS)), "scored-chunks")

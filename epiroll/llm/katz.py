@@ -33,7 +33,7 @@ from epiroll.llm.text import words_of, written
 #: Counts up to this get a Good-Turing discount; larger ones lose half a count, so that every history leaves something to unseen words.
 RARE = 5
 #: Tokens of a chunk (more only if one text has more), and tokens for each bucket of counts.
-CHUNK = 1_000_000
+CHUNK = 500_000
 BUCKET = 2_000_000
 #: No word is empty, so the end of a text is known by the hash of nothing.
 END = xxhash.xxh64_intdigest(b"", 0)
@@ -80,12 +80,14 @@ def discounted(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes side by side, then their second ones, and so on: those that are mostly zero compress away."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers with their first bytes side by side, then their second ones, and so on, compressed; the size before comes first."""
+    data = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
-    columns = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    size, packed = int.from_bytes(data.as_buffer()[:8].to_pybytes(), "little"), data.as_buffer()[8:]
+    columns = np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(columns.T).view(dtype).ravel()
 
 

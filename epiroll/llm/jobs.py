@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiroll.llm import exact_dedup, katz, mixing, packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, toxicity
+from epiroll.llm import exact_dedup, katz, mixing, packing, page_text, quality_classifier, quality_rules, repeated_text, simhash, token_files, toxicity
 from epiroll.llm.labelled import labelled_texts
 from epiroll.llm.text import remainder_of_id, table
 from epiroll.session import shared_dir
@@ -102,3 +102,11 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """log10 probability of every document under a model of all but the held-out seventh, by id."""
     return katz.scored(table(spark, input_dir, "documents"), remainder_of_id("doc_id", 7) == 2)
+
+
+def token_file_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Place, size and checksum of every document in raw token files, written and read back."""
+    path = f"{shared_dir(spark)}/epiroll/token-files-{uuid.uuid4().hex[:12]}"
+    token_files.write(table(spark, input_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -9,8 +9,8 @@ place.  The fingerprint tells an id that the shard lacks from one that it has.
 The files are written by Spark's text writer, whose line separator is the end id.
 
 Layout of a file, little-endian: ids of two or four bytes; the arrays of
-``INDEX`` in order; their lengths and the number of ids as 64-bit integers; the
-number of bytes of an id; one more id 0.
+``INDEX`` in order; their lengths as 64-bit integers; the number of bytes of an
+id; one more id 0.  The table ``_shards`` beside them has the size and the last id of every shard.
 """
 
 from __future__ import annotations
@@ -22,19 +22,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import AccumulatorParam, TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text for one shard.
 SHARD_BYTES = 128 << 20
 #: Small corpora are still cut into so many bytes of text, as long as there are cores for more shards.
 LEAST_BYTES = 8 << 20
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 600_000
 
 #: Arrays of a shard's index: where documents start, counted in ids; the hash's levels, bits and numbers of bits before
 #: each word; and for each slot the fingerprint, the first document with that id and the number of such documents.
 INDEX = {"starts": "<u8", "levels": "<u8", "bits": "<u8", "before": "<u8", "prints": "<u8", "first": "<u4", "rows": "<u4"}
 
+SHARDS = "shard long, size long, last_id long"
+
 _SPACE_RUN = re.compile(r" \s|\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -148,7 +151,7 @@ class Shard:
     """The index at the end of a shard file."""
 
     #: More bytes than what follows the arrays.
-    TAIL = 9 + 8 * len(INDEX) + 4
+    TAIL = 1 + 8 * len(INDEX) + 4
 
     def __init__(self, end_of_file: bytes):
         self.width, lengths, at = self.layout(end_of_file)
@@ -161,7 +164,7 @@ class Shard:
     def layout(end_of_file: bytes) -> tuple[int, list[int], int]:
         """Bytes of an id, lengths of the arrays and where they start (negative: so many more bytes are needed)."""
         width = 2 if end_of_file[-3] == 2 else 4
-        end = len(end_of_file) - width - 9 - 8 * len(INDEX)
+        end = len(end_of_file) - width - 1 - 8 * len(INDEX)
         lengths = np.frombuffer(end_of_file, "<u8", len(INDEX), end).tolist()
         return width, lengths, end - sum(n * np.dtype(kind).itemsize for n, kind in zip(lengths, INDEX.values()))
 
@@ -174,7 +177,7 @@ class Shard:
         order = np.argsort(slots_of(prints, arrays))
         arrays |= {"prints": prints[order], "first": first[order] + nulls, "rows": rows[order]}
         data = [arrays[name].astype(kind) for name, kind in INDEX.items()]
-        return b"".join([*(a.tobytes() for a in data), np.array([*map(len, data), sum(sizes)], "<u8").tobytes(), bytes([width])])
+        return b"".join([*(a.tobytes() for a in data), np.array([len(a) for a in data], "<u8").tobytes(), bytes([width])])
 
     @property
     def keys(self) -> np.ndarray:
@@ -191,6 +194,16 @@ class Shard:
         return self.arrays["first"][slots].astype(np.int64), np.where(found, self.arrays["rows"][slots], 0).astype(np.int64)
 
 
+class _Facts(AccumulatorParam):
+    """Facts by shard; a task that runs twice says the same."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, one: dict, other: dict) -> dict:
+        return one | other
+
+
 def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> None:
     """Tokenise ``docs`` and write the token files to the new folder ``path``.
 
@@ -202,26 +215,32 @@ def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", te
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(math.ceil(size / SHARD_BYTES), min(math.ceil(size / LEAST_BYTES), 4 * spark.sparkContext.defaultParallelism), 1)
 
+    facts = spark.sparkContext.accumulator({}, _Facts())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, sizes = ByteTokenizer.load(tokenizer), [], []
         for batch in batches:
-            ids = [encoder.encode(content.as_py()) for content in batch.column(1)]
-            keys += batch.column(0).to_pylist()
-            sizes += [len(i) // encoder.dtype.itemsize + 1 for i in ids]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["line"])
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
+                ids = [encoder.encode(content.as_py()) for content in some.column(1)]
+                keys += some.column(0).to_pylist()
+                sizes += [len(i) // encoder.dtype.itemsize + 1 for i in ids]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["line"])
         if keys:
+            facts.add({TaskContext.get().partitionId(): (sum(sizes), keys[-1])})
             yield pa.RecordBatch.from_arrays([pa.array([Shard.index_of(keys, sizes, encoder.dtype.itemsize)], pa.binary())], ["line"])
 
     order = ["doc_id", F.xxhash64("text")]
     lines = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(encode, "line binary")
     end = "\0" * ByteTokenizer.load(tokenizer).dtype.itemsize
     lines.select(F.col("line").cast("string")).write.option("lineSep", end).text(path)
+    rows = [(shard, *fact) for shard, fact in sorted(facts.value.items())]
+    spark.createDataFrame(rows, SHARDS).coalesce(1).write.parquet(f"{path}/_shards")
 
 
-def _sizes(files: DataFrame) -> dict[int, int]:
-    """Number of ids in each shard; a shard holds much text, so the driver can hold a number for each."""
-    size = F.when(F.expr("substring(content, -3, 1) = X'02'"), F.expr("substring(content, -11, 8)")).otherwise(F.expr("substring(content, -13, 8)"))
-    return {row["shard"]: int.from_bytes(row["size"], "little") for row in files.where("length > 0").select("shard", size.alias("size")).collect()}
+def _shards(spark: SparkSession, path: str) -> list[Row]:
+    """Size and last id of every shard in order; a shard holds much text, so the driver can hold a row for each."""
+    return spark.read.schema(SHARDS).parquet(f"{path}/_shards").orderBy("shard").collect()
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -232,9 +251,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """
     shard = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long").alias("shard")
     files = spark.read.format("binaryFile").load(path).select(shard, "length", "content")
-    sizes = _sizes(files)
-    order = sorted(sizes)
-    before = dict(zip(order, np.cumsum([0, *(sizes[k] for k in order)]).tolist()))
+    shards = _shards(spark, path)
+    before = dict(zip([s["shard"] for s in shards], np.cumsum([0, *(s["size"] for s in shards)]).tolist()))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,12 +284,14 @@ class TokenFiles:
     def __init__(self, spark: SparkSession, path: str):
         self.jvm, folder = spark._jvm, spark._jvm.org.apache.hadoop.fs.Path(path)
         self.storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = [(f.getPath().getName(), f.getPath(), f.getLen()) for f in self.storage.listStatus(folder)]
-        self.files = sorted((f for f in found if f[0].startswith("part-") and f[2]), key=lambda f: f[0])
+        found = {f.getPath().getName().split("-")[1]: f for f in self.storage.listStatus(folder) if f.getPath().getName().startswith("part-")}
+        shards = _shards(spark, path)
+        self.files = [(found[f"{s['shard']:05}"].getPath(), found[f"{s['shard']:05}"].getLen()) for s in shards]
+        self.last = [-1 << 63 if s["last_id"] is None else s["last_id"] for s in shards]
         self.shards: dict[int, Shard] = {}
 
     def _bytes(self, number: int, start: int, size: int) -> bytes:
-        stream = self.storage.open(self.files[number][1])
+        stream = self.storage.open(self.files[number][0])
         try:
             stream.seek(start)
             return bytes(self.jvm.org.apache.commons.io.IOUtils.toByteArray(stream, size))
@@ -280,18 +300,15 @@ class TokenFiles:
 
     def _shard(self, number: int) -> Shard:
         if number not in self.shards:
-            size = self.files[number][2]
+            size = self.files[number][1]
             missing = -Shard.layout(self._bytes(number, size - Shard.TAIL, Shard.TAIL))[2]
             self.shards[number] = Shard(self._bytes(number, size - Shard.TAIL - missing, Shard.TAIL + missing))
         return self.shards[number]
 
-    def _last(self, number: int) -> int:
-        return max(self._shard(number).keys.tolist(), default=-1 << 63)
-
     def ids(self, doc_id: int) -> list[np.ndarray]:
         """The token ids, end included, of every document with this id; none if there is none."""
         found = []
-        for number in range(bisect_left(range(len(self.files)), doc_id, key=self._last), len(self.files)):
+        for number in range(bisect_left(self.last, doc_id), len(self.files)):
             shard = self._shard(number)
             (first,), (rows,) = shard.documents(np.array([doc_id]))
             if not rows:

@@ -38,7 +38,7 @@ class DoubleArray:
     """A trie over dense turn numbers; node 0 is the root."""
 
     def __init__(self, turns: int):
-        self.turns, self.full = turns, 1  # every place before ``full`` is taken
+        self.full = self.end = 1  # every place before ``full`` is taken, none from ``end`` on
         self.base = np.zeros(turns + 2, dtype=np.int64)
         self.check = np.full(turns + 2, -1, dtype=np.int64)
         self.check[0] = 0
@@ -68,15 +68,16 @@ class DoubleArray:
         for start, count in zip(starts[counts > 1].tolist(), counts[counts > 1].tolist()):
             children, parent = turns[start:start + count], parents[start]
             low, span = children.min(), children.max() - children.min() + 1
-            for first in [*self._free(64).tolist(), len(self.check)]:  # the end of the arrays always has room
+            for first in [*self._free(64).tolist(), self.end]:
                 self._reach(first + span)
                 places = first - low + children
                 if (self.check[places] < 0).all():
                     break
-            self.base[parent], self.check[places] = first - low, parent
+            self.base[parent], self.check[places], self.end = first - low, parent, max(self.end, places.max() + 1)
         alone = starts[counts == 1]
         places = self._free(len(alone))
         self.base[parents[alone]], self.check[places] = places - turns[alone], parents[alone]
+        self.end = max(self.end, places.max(initial=0) + 1)
 
     def child(self, parents: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """The child of each parent by each turn, or -1."""

@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text for one shard.
-SHARD_BYTES = 128 << 20
+SHARD_BYTES = 64 << 20
 #: Small corpora are still cut into so many bytes of text, as long as there are cores for more shards.
-LEAST_BYTES = 8 << 20
+LEAST_BYTES = 4 << 20
 CACHED_PARTS = 600_000
+#: Marks that are tokenised apart from the letter or digit before them.
+MARKS = ".,;:!?%$&#*|<>"
 
 #: Arrays of a shard's index: where documents start, counted in ids; the hash's levels, bits and numbers of bits before
 #: each word; and for each slot the fingerprint, the first document with that id and the number of such documents.
@@ -114,6 +116,7 @@ class ByteTokenizer:
         self.special = [str(token) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.opening = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.opening[[number for token, number in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True  # stands for a space
+        self.marks: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}  # by the part without the space before it
 
     @classmethod
@@ -130,13 +133,20 @@ class ByteTokenizer:
         new = [part for part in parts if part not in self.known]
         if new and len(self.known) + len(new) > CACHED_PARTS:
             self.known.clear()
+            self.marks.clear()
             new = list(parts)
-        plain = [part for part in new if " " not in part]
+        marked = {part: stem for part in new if (stem := part.rstrip(MARKS)) != part and stem and stem[-1] < "\u0250" and stem[-1].isalnum() and " " not in part}
+        plain = [part for part in {*new, *marked.values()} if part not in marked and part not in self.known and " " not in part]
         for at in range(0, len(plain), 1_000):
             some = plain[at:at + 1_000]
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, dtype=self.dtype)
             edges = [*(self.dtype.itemsize * np.flatnonzero(self.opening[ids])).tolist(), ids.nbytes]
             self.known.update(zip(some, map(ids.tobytes().__getitem__, map(slice, edges, edges[1:]))))
+        for part, stem in marked.items():
+            marks = part[len(stem):]
+            if marks not in self.marks:
+                self.marks[marks] = self.whole(marks)
+            self.known[part] = self.known[stem] + self.marks[marks]
         self.known.update((part, self.whole(" " + part)) for part in new if " " in part)
 
     def encode(self, text: str | None) -> bytes:
@@ -213,7 +223,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", te
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(size / SHARD_BYTES), min(math.ceil(size / LEAST_BYTES), 4 * spark.sparkContext.defaultParallelism), 1)
+    shards = max(math.ceil(size / SHARD_BYTES), min(math.ceil(size / LEAST_BYTES), 16 * spark.sparkContext.defaultParallelism), 1)
 
     facts = spark.sparkContext.accumulator({}, _Facts())
 

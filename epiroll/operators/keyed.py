@@ -11,6 +11,8 @@ the order in which a shuffle delivers rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +39,11 @@ def last_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 def insert_if_absent(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Rows of ``batch`` to append: first row per new key; stored keys win."""
+    """Rows of ``batch`` to append: first row per new key; stored keys win, those with NULL parts too."""
     first = first_by_order(batch, keys, order, values)
-    return first.join(stored.select(*keys), list(keys), "left_anti")
+    known = stored.select(*[F.col(key).alias(f"stored_{key}") for key in keys])
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in keys))
+    return first.join(known, same, "left_anti")
 
 
 def upsert_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,8 @@ Staging (``trial_runs``, ``slice_size``): runs 1 to ``trial_runs`` of a
 dataset each offer the ``slice_size`` source rows starting at the number of
 rows already stored; the next run offers every row; later runs are skipped.
 Without staging (``trial_runs=None``) every load offers all its rows, and those
-already stored stay as they are.  A dataset that a load offers nothing has no run.
+already stored stay as they are.  A load counts as a run of a dataset if something
+loadable was delivered for it, even without a usable row; rejects alone are no run.
 
 A dataset is a label computed from the key columns of a table -- a literal
 such as ``'weather'`` for one counter per feed, or ``location`` for one counter
@@ -140,6 +141,7 @@ def run_load(
     on_step: StepHook | None = None,
     quarantine: dict[str, DataFrame] | None = None,
     tag: str | None = None,
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """Run one load of ``source`` and return the ledger rows it appended.
 
@@ -147,6 +149,7 @@ def run_load(
     One whose ``tag`` (say, a stream's micro-batch) has committed is not run again.
     ``on_step`` is called after each of the 'quarantine', 'daily', 'weekly',
     'ledger' and 'commit' writes.  ``quarantine`` maps reject tables to rows to record with the load.
+    ``delivered`` (column ``dataset``) names the datasets that the load is a run of; by default those with source rows.
     """
     store.ensure_tables()
     committed = store.committed_load()
@@ -163,7 +166,7 @@ def run_load(
     hook("quarantine", load_id)
 
     src = source.withColumn("dataset", spec.dataset_of(source))
-    datasets = src.select("dataset").distinct()
+    datasets = (src if delivered is None else delivered).select("dataset").distinct()
     state = _ledger_state(store, committed)
     active = datasets.join(state, "dataset", "left").select(
         "dataset",
@@ -231,12 +234,27 @@ def load_weather(store: TableStore, weather_rows: DataFrame, trial_runs: int | N
     return run_load(store, spec, feeds.read_weather(weather_rows), trial_runs, on_step=on_step, tag=tag)
 
 
+def _case_batch(case_docs: DataFrame) -> DataFrame:
+    """What the documents deliver, from one parse: first row per series and day, one row per reject, one for empty documents."""
+    kind = F.when(F.col("reason").isNotNull(), F.col("doc_id")).alias("rejected_doc")
+    first = feeds.read_case_docs(case_docs).groupBy("series", "date", kind, F.col("pos").isNull().alias("no_row")).agg(
+        F.min_by(F.struct(*feeds.CASE_ORDER, "cases", "http_status", "reason"), F.struct(*feeds.CASE_ORDER)).alias("first"))
+    return written(first.select("series", "date", "no_row", "first.*"), "case-batch")
+
+
 def load_cases(store: TableStore, case_docs: DataFrame, trial_runs: int | None = None,
                on_step: StepHook | None = None, tag: str | None = None) -> DataFrame:
-    """Load case documents, quarantining the ones that cannot be loaded."""
+    """Load case documents, quarantining the ones that cannot be loaded.
+
+    Every document is parsed once.  Trial runs count source rows, so they start from every entry and not from the first per day.
+    """
+    done = tag is not None and store.load_tagged(tag) is not None
+    read = feeds.read_case_docs(case_docs).withColumn("no_row", F.col("pos").isNull())
+    batch = read if done else written(read, "case-rows") if trial_runs is not None else _case_batch(case_docs)
     return run_load(
-        store, cases_spec(), feeds.read_case_feed(case_docs), trial_runs, on_step=on_step, tag=tag,
-        quarantine={"case_rejects": feeds.case_feed_rejects(case_docs)},
+        store, cases_spec(), batch.filter(~F.col("no_row")), trial_runs, on_step=on_step, tag=tag,
+        quarantine={"case_rejects": batch.filter(F.col("reason").isNotNull())},
+        delivered=batch.filter(F.col("reason").isNull()).select(F.lit("cases").alias("dataset")).limit(1),
     )
 
 
@@ -246,6 +264,7 @@ def load_ili(store: TableStore, envelopes: DataFrame, region_codes: DataFrame, t
     return run_load(
         store, ili_spec(), daily.ili_entries(envelopes, region_codes), trial_runs, on_step=on_step, tag=tag,
         quarantine={"ili_rejects": feeds.ili_feed_rejects(envelopes)},
+        delivered=envelopes.filter(F.col("result") == 1).select(F.lit("ili").alias("dataset")).limit(1),
     )
 
 

@@ -27,10 +27,9 @@ ILI_ORDER = ("requested_at", "envelope_id", "pos")
 #: Tasks that share the rows of one station when station codes are checked.
 ORPHAN_SALTS = 32
 
-# The one field of a case document that the loader reads, first as raw JSON so that no value in it can make the
-# document unreadable, then as elements whose totals may be written 10, 10.0 or "10".
-_DOCUMENTS = "array<struct<actualsTimeseries: string>>"
-_ELEMENTS = "array<struct<date: string, cases: string>>"
+# The one field of a case document that the loader reads, as the only element of an array.  Totals may be written 10, 10.0
+# or "10"; read as text, no value in them can make the document unreadable.
+_DOCUMENTS = "array<struct<actualsTimeseries: array<struct<date: string, cases: string>>>>"
 
 
 # ---------------------------------------------------------------- weather
@@ -79,66 +78,87 @@ def weather_orphans(rows: DataFrame, places: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cases
 
 
-def _parsed_docs(docs: DataFrame) -> DataFrame:
-    """Documents with ``_loadable`` and the raw JSON of their series, ``_series``.
+def _document() -> Column:
+    """The parsed body as an array of one document; anything else means that it cannot be loaded.
 
     A body is loadable if the fetch succeeded and it is exactly one JSON object:
     it is parsed as the only element of an array, so text after the object fails.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _DOCUMENTS)
     one_object = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
-    with_docs = docs.withColumn("_docs", F.when(one_object, parsed))
-    return with_docs.select(
-        *docs.columns,
-        F.coalesce((F.size("_docs") == 1) & F.get("_docs", F.lit(0)).isNotNull(), F.lit(False)).alias("_loadable"),
-        F.get("_docs", F.lit(0))["actualsTimeseries"].alias("_series"),
-    )
+    return F.when(one_object, F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _DOCUMENTS))
+
+
+def _loadable(document: Column) -> Column:
+    return F.coalesce((F.size(document) == 1) & F.get(document, F.lit(0)).isNotNull(), F.lit(False))
 
 
-def _elements() -> Column:
-    """The entries of a parsed document's series; NULL unless it is an array."""
-    is_array = F.col("_loadable") & F.col("_series").startswith("[")
-    return F.when(is_array, F.from_json("_series", _ELEMENTS))
+def _series(document: Column) -> Column:
+    """The entries of a loadable document; NULL unless they are an array."""
+    return F.when(_loadable(document), F.get(document, F.lit(0))["actualsTimeseries"])
+
+
+def _total(cases: Column) -> Column:
+    """A reported total as a whole number; NULL if it is none or too large for one."""
+    return F.coalesce(cases.try_cast("long"), cases.try_cast("double").try_cast("long"))
 
 
 def doc_coverage(docs: DataFrame) -> DataFrame:
     """``series``, ``fetched_at``, number of ``entries`` and ``last_date`` of every loadable document."""
-    read = _parsed_docs(docs).filter("_loadable").select("series", "fetched_at", _elements().alias("_e"))
-    return read.select(
+    read = docs.select("series", "fetched_at", _document().alias("_document"))
+    read = read.select("series", "fetched_at", _loadable(F.col("_document")).alias("_loadable"), _series(F.col("_document")).alias("_e"))
+    return read.filter("_loadable").select(
         "series", "fetched_at", F.coalesce(F.size("_e"), F.lit(0)).alias("entries"),
         F.array_max(F.transform("_e", lambda e: normalize_date(e["date"]))).alias("last_date"),
     )
 
 
+def read_case_docs(docs: DataFrame) -> DataFrame:
+    """Entries, empty documents and rejects from one parse of every document.
+
+    A loadable document gives a row per ``actualsTimeseries`` element with its
+    ``pos``, or one row without ``pos`` if it has none.  One that cannot be
+    loaded gives a row with its ``reason``, 'status' or 'malformed'.
+    """
+    read = docs.select("doc_id", "series", "http_status", "fetched_at", _document().alias("_document"))
+    # One generator over both cases, so that the parse is written into the plan once.
+    entry = "struct<pos: int, date: string, cases: string, reason: string>"
+    reason = F.when(F.col("http_status") != 200, F.lit("status")).otherwise(F.lit("malformed"))
+    entries = F.transform(_series(F.col("_document")), lambda e, i: F.struct(
+        i.alias("pos"), e["date"].alias("date"), e["cases"].alias("cases"), F.lit(None).cast("string").alias("reason")).cast(entry))
+    other = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("date"), F.lit(None).cast("string").alias("cases"),
+                             F.when(~_loadable(F.col("_document")), reason).alias("reason")).cast(entry))
+    flat = read.select("doc_id", "series", "http_status", "fetched_at",
+                       F.explode(F.when(F.size(entries) > 0, entries).otherwise(other)).alias("e"))
+    return flat.select("doc_id", "series", "http_status", "fetched_at", "e.pos", normalize_date(F.col("e.date")).alias("date"),
+                       _total(F.col("e.cases")).alias("cases"), "e.reason")
+
+
 def read_case_feed(docs: DataFrame) -> DataFrame:
     """One row per ``actualsTimeseries`` element of every loadable document.
 
     Columns ``doc_id, series, pos, date, cases`` plus ``fetched_at`` for the
     source order.  Documents without the array, or with an empty one, give no
-    rows; repeated dates within a document give one row each.
+    rows; repeated dates within a document give one row each.  Totals that are
+    no number, or none that fits 64 bits, are NULL.
     """
-    flat = _parsed_docs(docs).select("doc_id", "series", "fetched_at", F.posexplode(_elements()).alias("pos", "e"))
+    flat = docs.select("doc_id", "series", "fetched_at", F.posexplode(_series(_document())).alias("pos", "e"))
     return flat.select(
         "doc_id",
         "series",
         F.col("pos").cast("int").alias("pos"),
         normalize_date(F.col("e.date")).alias("date"),
-        F.col("e.cases").try_cast("double").cast("long").alias("cases"),
+        _total(F.col("e.cases")).alias("cases"),
         "fetched_at",
     )
 
 
 def case_feed_rejects(docs: DataFrame) -> DataFrame:
     """Documents that cannot be loaded: ``reason`` is 'status' or 'malformed'."""
-    return (
-        _parsed_docs(docs)
-        .filter(~F.col("_loadable"))
-        .select(
-            "doc_id",
-            "series",
-            "http_status",
-            F.when(F.col("http_status") != 200, F.lit("status")).otherwise(F.lit("malformed")).alias("reason"),
-        )
+    return docs.filter(~_loadable(_document())).select(
+        "doc_id",
+        "series",
+        "http_status",
+        F.when(F.col("http_status") != 200, F.lit("status")).otherwise(F.lit("malformed")).alias("reason"),
     )
 
 

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "epiroll") -> SparkSession:
     """A session configured the way the jobs expect (UTC, adaptive execution)."""
@@ -59,11 +61,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored once as Parquet in the session's shared folder and read back.
 
     Later steps then start from the stored rows: nothing is computed twice and
-    a lost executor costs only the tasks it was running.
+    a lost executor costs only the tasks it was running.  Shuffle files that led
+    to the stored rows are of no more use, so Spark is told to remove them at once.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/epiroll/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -23,9 +23,10 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def new_index(spark: SparkSession) -> exact_dedup.DigestIndex:
-    """An empty digest index in the session's shared folder."""
-    return exact_dedup.DigestIndex(spark, f"{shared_dir(spark)}/epiroll/text-digests-{uuid.uuid4().hex[:12]}")
+def new_index(docs: DataFrame) -> exact_dedup.DigestIndex:
+    """An empty digest index in the session's shared folder, large enough for ``docs``."""
+    spark = docs.sparkSession
+    return exact_dedup.DigestIndex(spark, f"{shared_dir(spark)}/epiroll/text-digests-{uuid.uuid4().hex[:12]}", texts=docs.count())
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def text_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, which document stands for its text in the digest index."""
-    decided = exact_dedup.decide(table(spark, input_dir, "documents"), new_index(spark))
+    docs = table(spark, input_dir, "documents")
+    decided = exact_dedup.decide(docs, new_index(docs))
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 

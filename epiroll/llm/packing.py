@@ -29,10 +29,10 @@ CACHED_WORDS = 1_000_000
 
 PIECE = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
-    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
+    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("row", pa.int64()), ("ids", pa.binary()),
 ])
 PIECE_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-             "offset long, ids binary")
+             "offset long, row long, ids binary")
 
 
 class WordTokenizer:
@@ -83,7 +83,7 @@ class Windows:
 
     def __init__(self, first_sequence: int, size: int, most_open: int):
         self.next, self.size, self.most_open = first_sequence, size, most_open
-        self.open: list[list] = []  # [free tokens, [(doc, start, ids, doc_tokens), ...]]
+        self.open: list[list] = []  # [free tokens, [((doc_id, row), start, ids, doc_tokens), ...]]
         self.done: list[tuple] = []
 
     def add(self, doc, ids: bytes) -> None:
@@ -118,7 +118,7 @@ class Windows:
     def emit(self, window: list) -> None:
         offset = 0
         for doc, start, ids, total in window[1]:
-            self.done.append((doc, start, len(ids) // 4, zlib.crc32(ids), total, self.next, offset, ids))
+            self.done.append((doc[0], start, len(ids) // 4, zlib.crc32(ids), total, self.next, offset, doc[1], ids))
             offset += len(ids) // 4
         self.next += 1
 
@@ -145,30 +145,33 @@ def packed(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, m
     A document is its text's ids and ``end_id``.  Each piece says where it
     starts in its document and in its sequence; ``ids_crc32`` is the checksum of
     its ids as little-endian 32-bit integers, and ``ids`` holds them if
-    ``with_ids`` is set.  Empty and null texts are the end token alone; rows
-    that repeat an id are packed each for itself.
+    ``with_ids`` is set.  Empty and null texts are the end token alone.  Rows
+    that repeat an id are packed each for itself; ``row``, a number that no other
+    row of ``docs`` has, tells their pieces apart.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer.load(tokenizer)
         windows = Windows(TaskContext.get().partitionId() << SEQUENCE_BITS, size, most_open)
+        row = windows.next
         for batch in batches:
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                windows.add(doc, encoder.encode(content.as_py()) + end)
+                windows.add((doc, row), encoder.encode(content.as_py()) + end)
+                row += 1
                 if len(windows.done) >= 10_000:
                     yield _batch(windows.done, with_ids)
                     windows.done = []
         left = windows.merge()
         yield _batch(windows.done, with_ids)
         group = TaskContext.get().partitionId() // MERGED_PARTITIONS
-        yield _batch([(doc, start, len(ids) // 4, None, total, -1 - group, None, ids) for doc, start, ids, total in left], True)
+        yield _batch([(doc[0], start, len(ids) // 4, None, total, -1 - group, None, doc[1], ids) for doc, start, ids, total in left], True)
 
     def finish(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         windows = Windows(((1 << 29) - key[0].as_py()) << SEQUENCE_BITS, size, 1)
-        rows = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")]).to_pylist()
+        rows = pieces.sort_by([("row", "ascending"), ("start", "ascending")]).to_pylist()
         for row in rows:
-            windows.place(row["doc_id"], row["start"], row["ids"], row["doc_tokens"])
+            windows.place((row["doc_id"], row["row"]), row["start"], row["ids"], row["doc_tokens"])
         for window in list(windows.open):
             windows.close(window)
         return pa.Table.from_batches([_batch(windows.done, with_ids)])

@@ -49,10 +49,10 @@ def _words(text: str | None) -> set[bytes]:
     return set(word.lower() for word in words_of(text))
 
 
-def _counterfactuals(words: set[bytes], most: int = 4) -> list[set[bytes]]:
-    """``words`` with each group name swapped, for the neutral word first, then for up to ``most - 1`` names."""
+def _counterfactuals(words: set[bytes]) -> list[set[bytes]]:
+    """``words`` with each group name swapped for the neutral word and for every other name of its kind."""
     bare = {word.strip(_EDGES): word for word in words}
-    return [words - {bare[term]} | {other} for term in sorted(bare.keys() & _SWAPS.keys()) for other in _SWAPS[term][:most]]
+    return [words - {bare[term]} | {other} for term in sorted(bare.keys() & _SWAPS.keys()) for other in _SWAPS[term]]
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,8 @@ import re
 import uuid
 from collections import defaultdict
 
+import pytest
+
 from epiroll.llm import exact_dedup
 from epiroll.session import shared_dir
 
@@ -50,3 +52,20 @@ def test_the_index_is_read_in_buckets(spark):
     index.append_new(texts)
     plan = texts.join(index.rows().hint("merge"), "digest", "left_anti")._jdf.queryExecution().toString()
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+
+
+def test_an_index_keeps_its_number_of_buckets(spark):
+    path = f"{shared_dir(spark)}/test-{uuid.uuid4().hex}"
+    assert exact_dedup.DigestIndex(spark, path, texts=40_500_000).buckets == 41
+    path = f"{shared_dir(spark)}/test-{uuid.uuid4().hex}"
+    kept = lambda rows, index: sorted(r.doc_id for r in exact_dedup.distinct_texts(spark.createDataFrame(rows, "doc_id long, text string"), index).collect())
+    assert kept([(1, "a"), (2, "b")], exact_dedup.DigestIndex(spark, path, buckets=4)) == [1, 2]
+    again = exact_dedup.DigestIndex(spark, path)
+    assert again.buckets == 4 and kept([(3, "a"), (4, "c")], again) == [4]
+    with pytest.raises(ValueError, match="4 buckets"):
+        exact_dedup.DigestIndex(spark, path, buckets=8)
+
+
+def test_the_longest_row_of_a_repeated_id_stays(spark):
+    docs = spark.createDataFrame([(1, "ab"), (1, " a  b "), (1, "a b")], "doc_id long, text string").repartition(3)
+    assert [r.text for r in exact_dedup.distinct_texts(docs, new_index(spark)).collect()] == [" a  b "]

@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, input_dir)`` and returns the documents that it
 keeps, with the columns they came with; the last returns the packed pieces.
+Null texts count as empty, which the quality rules reject.  Of rows that repeat
+an id each is judged for itself.  Empty inputs give empty results.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ def quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.distinct_texts(docs, jobs.new_index(spark))
+    return exact_dedup.distinct_texts(docs, jobs.new_index(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
@@ -33,8 +35,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Pieces of the documents in sequences of at most 2048 tokens."""
-    return packing.packed(docs, jobs.tokenizer_file())
+    """Pieces of the documents, with their token ids, in sequences of at most 2048 tokens."""
+    return packing.packed(docs, jobs.tokenizer_file(), with_ids=True)
 
 
 STAGES = [

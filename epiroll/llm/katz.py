@@ -1,16 +1,20 @@
-"""Language-model scores from a Katz backoff model of word pairs.
+"""Language-model scores from a Katz backoff model of up to three words in a row.
 
-Good-Turing discounts take some probability from rare pairs.  A pair never seen
-in training gets its word's own probability times a backoff weight, chosen for
+Good-Turing discounts take some probability from rare sequences.  A word never
+seen after two others gets its probability after the second of them, times a
+backoff weight, and so on down to its own probability.  Weights are chosen for
 each history so that its probabilities add up to one exactly.  Words never seen
 share one unknown word, which gets what discounting leaves over.
 
-Pairs hardly repeat, so a table with a row for each would outgrow the corpus.
-Texts are therefore cut into chunks of about ``CHUNK`` tokens.  A chunk sends its
-distinct words and pairs, as sorted 64-bit hashes, to buckets by range of hash;
-each bucket adds up the counts of all chunks and replies to each.  One chunk is
-told to be the first with a pair, so that it alone adds the pair to its history's
-sums.  A very frequent word or pair is sent once by each chunk, like any other.
+Long sequences hardly repeat, so a table with a row for each would outgrow the
+corpus.  Texts are therefore cut into chunks of about ``CHUNK`` tokens.  For one
+length after the other, a chunk sends its distinct sequences, as sorted 64-bit
+hashes, to buckets by range of hash; each bucket adds up the counts of all chunks
+and replies to each.  A sequence that holds a shorter one found in no other chunk
+can't be in another chunk either, so its own chunk counts it and sends nothing.
+One chunk is told to be the first with a sequence, so that it alone adds it to its
+history's sums.  Only histories found in texts outside training need weights:
+training texts hold nothing unseen.
 
 The end of a text is a token, and the history of its first word.
 """
@@ -18,10 +22,12 @@ The end of a text is a token, and the history of its first word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -35,6 +41,10 @@ RARE = 5
 #: Tokens of a chunk (more only if one text has more), and tokens for each bucket of counts.
 CHUNK = 500_000
 BUCKET = 2_000_000
+#: Words of the longest sequences counted.
+ORDERS = 3
+#: What a chunk is told of a sequence: it answers for it, other chunks have it too, a text outside training has it.
+FIRST, SHARED, HELD_OUT = np.uint8(1), np.uint8(2), np.uint8(4)
 #: No word is empty, so the end of a text is known by the hash of nothing.
 END = xxhash.xxh64_intdigest(b"", 0)
 
@@ -46,8 +56,8 @@ def _lists(**types: pa.DataType) -> dict[str, pa.DataType]:
 LONG, DOUBLE, BOOL = pa.int64(), pa.float64(), pa.bool_()
 BYTES = pa.binary()
 CHUNKS = pa.schema({"chunk": LONG, "words": BYTES, "places": BYTES} | _lists(doc_ids=LONG, held_out=BOOL, sizes=LONG))
-SENT = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "hashes": BYTES, "counts": BYTES})
-REPLIES = pa.schema({"bucket": LONG, "pairs": BOOL, "chunk": LONG, "types": LONG, "counts": BYTES, "first": BYTES} | _lists(rare=LONG))
+SENT = pa.schema({"bucket": LONG, "chunk": LONG, "hashes": BYTES, "counts": BYTES} | _lists(rare=LONG))
+REPLIES = pa.schema({"words": LONG, "bucket": LONG, "chunk": LONG, "types": LONG, "counts": BYTES, "facts": BYTES} | _lists(rare=LONG))
 DOC = pa.struct({"place": LONG, "doc_id": LONG, "held_out": BOOL, "n_tokens": LONG, "n_known": LONG, "base_score": DOUBLE, "score": DOUBLE})
 HISTORY = pa.struct({"history": LONG, "total": DOUBLE, "kept": DOUBLE, "covered": DOUBLE})
 UNSEEN = pa.struct({"place": LONG, "history": LONG, "n": LONG})
@@ -81,13 +91,13 @@ def discounted(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def _packed(values: np.ndarray) -> bytes:
     """Numbers with their first bytes side by side, then their second ones, and so on, compressed; the size before comes first."""
-    data = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
     size, packed = int.from_bytes(data.as_buffer()[:8].to_pybytes(), "little"), data.as_buffer()[8:]
-    columns = np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    columns = np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8).reshape(np.dtype(dtype).itemsize, size // np.dtype(dtype).itemsize)
     return np.ascontiguousarray(columns.T).view(dtype).ravel()
 
 
@@ -110,18 +120,72 @@ def _structs(of: pa.StructType, columns: tuple) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(structs)], pa.int32()), structs)
 
 
+def _mixed(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Hashes of sequences from those of their beginnings and of their ends, each shorter by a word."""
+    both = (one ^ (two >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + two * np.uint64(0xC2B2AE3D27D4EB4F)
+    return both ^ (both >> np.uint64(32))
+
+
+def _times(counts: np.ndarray) -> np.ndarray:
+    """How many of ``counts`` are 1, 2, and so on up to ``RARE + 1``."""
+    return np.bincount(np.minimum(counts, RARE + 2), minlength=RARE + 3)[1:RARE + 2]
+
+
+@dataclass
+class Sequences:
+    """The distinct sequences of one length in a chunk, by hash."""
+
+    hashes: np.ndarray
+    #: Tokens that end one; for each, its sequence and its history (none for single words), as places in the lists of distinct ones.
+    ends: np.ndarray
+    which: np.ndarray
+    history: np.ndarray
+    #: For each sequence, the place in ``ends`` of one that ends it, whether buckets count it, its count in training, and what is known of it.
+    example: np.ndarray
+    sent: np.ndarray
+    counts: np.ndarray
+    facts: np.ndarray
+
+
 class Chunk:
-    """The tokens of one chunk: for each, its text's ``place``, its ``word``, its ``history`` and its ``pair`` as positions in lists of distinct ones."""
+    """The tokens of one chunk, the ``place`` of their texts, and their sequences of up to ``words`` words with what buckets replied."""
 
-    def __init__(self, row: dict[str, pa.Scalar]):
-        self.doc_ids = row["doc_ids"].values
+    def __init__(self, chunk: pa.Table, replies: pa.Table, words: int):
+        row = {name: chunk[name][0] for name in chunk.column_names}
+        self.number, self.doc_ids = row["chunk"].as_py(), row["doc_ids"].values
         self.held_out, self.sizes = (row[k].values.to_numpy(zero_copy_only=False) for k in ("held_out", "sizes"))
-        self.words, self.word = _unpacked_hashes(row["words"]), _unpacked(row["places"], np.int32)
         self.place = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.history = np.roll(self.word, 1)  # every text ends with END, and so does the one before
-        one, two = self.words[self.history], self.words[self.word]
-        mixed = (one ^ (two >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + two * np.uint64(0xC2B2AE3D27D4EB4F)
-        self.pairs, self.example, self.pair = np.unique(mixed ^ (mixed >> np.uint64(32)), return_index=True, return_inverse=True)
+        self.outside = self.held_out[self.place]
+        hashes, which = _unpacked_hashes(row["words"]), _unpacked(row["places"], np.int32)
+        every, none = np.arange(len(which)), np.empty(0, dtype=np.int64)
+        self.replies, self.sequences = replies.sort_by([("words", "ascending"), ("bucket", "ascending")]), []
+        self._add(hashes, every, which, none, none, np.ones(len(hashes), dtype=bool))
+        while len(self.sequences) < words:
+            self._add_longer()
+
+    def _add_longer(self) -> None:
+        last = self.sequences[-1]
+        at = np.full(len(self.place), -1)
+        at[last.ends] = last.which
+        before = np.roll(at, 1)  # every text ends with END, and so does the one before
+        if len(self.sequences) > 1:
+            before[np.diff(self.place, prepend=-1) > 0] = -1
+        ends = np.flatnonzero(before >= 0)
+        history, end = before[ends], at[ends]
+        hashes, example, which = np.unique(_mixed(last.hashes[history], last.hashes[end]), return_index=True, return_inverse=True)
+        sent = (last.facts[history[example]] & last.facts[end[example]] & SHARED) > 0
+        self._add(hashes, ends, which, history, example, sent)
+
+    def _add(self, hashes, ends, which, history, example, sent) -> None:
+        outside = self.outside[ends]
+        counts = np.bincount(which[~outside], minlength=len(hashes))
+        facts = (counts > 0) * FIRST | (np.bincount(which[outside], minlength=len(hashes)) > 0) * HELD_OUT
+        mine = self.replies.filter(pc.equal(self.replies["words"], len(self.sequences) + 1))
+        if len(mine):
+            facts[sent] = np.concatenate([_unpacked(f, np.uint8) for f in mine["facts"]])
+            if "counts" in mine.column_names:
+                counts[sent] = np.concatenate([_unpacked(c, np.int64) for c in mine["counts"]])
+        self.sequences.append(Sequences(hashes, ends, which, history, example, sent, counts, facts))
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
@@ -148,39 +212,37 @@ def _chunks(texts: DataFrame) -> DataFrame:
     return written(texts.select("doc_id", "text", "held_out").mapInArrow(cut, from_arrow_schema(CHUNKS)), "token-chunks")
 
 
-def _counted(chunks: DataFrame, buckets: int) -> DataFrame:
-    """For each chunk and bucket, the training counts of the chunk's words and pairs in all chunks."""
+def _counted(chunks: DataFrame, replies: DataFrame, words: int, buckets: int) -> DataFrame:
+    """For each chunk and bucket, the training counts in all chunks of the chunk's sequences of ``words`` words; ``replies`` are those for shorter ones."""
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                row = {name: batch.column(name)[at] for name in batch.schema.names}
-                own = Chunk(row)
-                trained = ~own.held_out[own.place]
-                for pairs, hashes, which in ((False, own.words, own.word), (True, own.pairs, own.pair)):
-                    counts = np.bincount(which[trained], minlength=len(hashes))
-                    ends = [0, *np.searchsorted(hashes, edges), len(hashes)]
-                    yield _rows(SENT, [(b, pairs, row["chunk"].as_py(), _packed_hashes(hashes[i:j]), _packed(counts[i:j]))
-                                       for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j])
+    def send(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        own = Chunk(chunk, replies, words)
+        last = own.sequences[-1]
+        hashes, counts = last.hashes[last.sent], 2 * last.counts[last.sent] + ((last.facts[last.sent] & HELD_OUT) > 0)
+        ends, alone = [0, *np.searchsorted(hashes, edges), len(hashes)], _times(last.counts[~last.sent])
+        return pa.Table.from_batches([_rows(SENT, [
+            (b, own.number, _packed_hashes(hashes[i:j]), _packed(counts[i:j]), [] if b else alone)
+            for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j or not b])])
 
     def add_up(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
         parts = list(map(_unpacked_hashes, sent["hashes"]))
         _, example, which = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
         counts = np.concatenate([_unpacked(c, np.int64) for c in sent["counts"]])
-        totals = np.bincount(which, weights=counts).astype(np.int64)[which]
-        first = np.zeros(len(which), dtype=bool)
-        first[example] = True
-        first &= totals > 0
+        totals = np.bincount(which, weights=counts >> 1).astype(np.int64)
+        facts = (np.bincount(which) > 1) * SHARED | (np.bincount(which, weights=counts & 1) > 0) * HELD_OUT
+        totals, facts = totals[which], facts[which]
+        facts[example] |= (totals[example] > 0) * FIRST
         rows, at = [], 0
-        for chunk, part in zip(sent["chunk"].to_pylist(), parts):
-            total, new = totals[at:at + len(part)], first[at:at + len(part)]
-            rare = np.bincount(np.minimum(total[new], RARE + 2), minlength=RARE + 3)[1:RARE + 2]
-            rows.append((key[0].as_py(), key[1].as_py(), chunk, int(new.sum()), _packed(total), np.packbits(new).tobytes(), rare))
+        for chunk, part, alone in zip(sent["chunk"].to_pylist(), parts, sent["rare"].to_pylist()):
+            total, fact = totals[at:at + len(part)], facts[at:at + len(part)]
+            new = total[(fact & FIRST) > 0]
+            rows.append((words, key[0].as_py(), chunk, len(new), _packed(total), _packed(fact), _times(new) + np.array(alone or 0)))
             at += len(part)
         return pa.Table.from_batches([_rows(REPLIES, rows)])
 
-    return written(chunks.mapInArrow(send, from_arrow_schema(SENT)).groupBy("bucket", "pairs").applyInArrow(add_up, from_arrow_schema(REPLIES)), "token-counts")
+    return written(chunks.groupBy("chunk").cogroup(replies.select("chunk", "words", "bucket", "facts").groupBy("chunk"))
+                   .applyInArrow(send, from_arrow_schema(SENT)).groupBy("bucket").applyInArrow(add_up, from_arrow_schema(REPLIES)), "token-counts")
 
 
 def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,44 +255,48 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
                                  F.coalesce(held_out, F.lit(False)).alias("held_out")))
     sizes = chunks.select(F.inline(F.arrays_zip("sizes", "held_out")))
     every, trained = sizes.agg(F.coalesce(F.sum("sizes"), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("sizes"))), F.lit(0))).first()
-    counts = _counted(chunks, 1 + every // BUCKET)
-    facts = {row["pairs"]: row for row in counts.groupBy("pairs").agg(
+    counts = chunks.sparkSession.createDataFrame([], from_arrow_schema(REPLIES))
+    for words in range(1, ORDERS + 1):
+        counts = counts.unionByName(_counted(chunks, counts, words, 1 + every // BUCKET))
+    facts = {row["words"]: row for row in counts.groupBy("words").agg(
         F.sum("types").alias("types"), F.array(*[F.sum(F.col("rare")[r]) for r in range(RARE + 1)]).alias("rare")).collect()}
-    types = facts[False]["types"] if facts else 0
-    word_rare, pair_rare = (facts[k]["rare"] if facts else [0] * (RARE + 1) for k in (False, True))
-    word_shares, pair_shares = discounts(word_rare), discounts(pair_rare)
-    lost = sum(r * n * (1 - word_shares[r]) for r, n in enumerate(word_rare[:RARE], 1)) + (types - sum(word_rare[:RARE])) / 2
+    types = facts[1]["types"] if facts else 0
+    rare = [facts[words]["rare"] if words in facts else [0] * (RARE + 1) for words in range(1, ORDERS + 1)]
+    shares = list(map(discounts, rare))
+    lost = sum(r * n * (1 - shares[0][r]) for r, n in enumerate(rare[0][:RARE], 1)) + (types - sum(rare[0][:RARE])) / 2
     unknown = lost / trained if trained else 1.0
 
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        own = Chunk({name: chunk[name][0] for name in chunk.column_names})
-        replies = replies.sort_by([("pairs", "ascending"), ("bucket", "ascending")])
-        counts = [_unpacked(c, np.int64) for c in replies["counts"]]
-        first = np.concatenate([np.unpackbits(np.frombuffer(f.as_buffer(), np.uint8), count=len(c)) for f, c in zip(replies["first"], counts)])
-        words, pairs = np.split(np.concatenate(counts), [len(own.words)])
-        first = first[len(words):].astype(bool)
-        p1 = np.where(words > 0, discounted(words, word_shares) / max(trained, 1), unknown)
-        left = discounted(pairs, pair_shares)
-
-        new = own.example[first]  # a token of each pair that this chunk answers for
-        sums = [np.bincount(own.history[new], weights=w, minlength=len(words)) for w in (pairs[first], left[first], p1[own.word[new]])]
-        met = np.flatnonzero(sums[0])
-        histories = own.words.view(np.int64)[met], *(s[met] for s in sums)
-
-        seen = pairs[own.pair] > 0
-        logs = np.log10(p1)[own.word]
-        logs[seen] = np.log10(left[own.pair[seen]] / words[own.history[seen]])
-        base = np.log10((words + 1) / (trained + types + 1))[own.word]
-        known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (words[own.word] > 0, base, logs))
+        own = Chunk(chunk, replies, ORDERS)
+        single = own.sequences[0]
+        counts, word = single.counts, single.which
+        p = np.where(counts > 0, discounted(counts, shares[0]) / max(trained, 1), unknown)[word]
+        histories, unseen = [], []
+        for shorter, longer, share in zip(own.sequences, own.sequences[1:], shares[1:]):
+            left = discounted(longer.counts, share)
+            new = np.flatnonzero(longer.facts & FIRST)  # sequences that this chunk answers for
+            new = new[(shorter.facts[longer.history[longer.example[new]]] & HELD_OUT) > 0]
+            token = longer.example[new]
+            sums = [np.bincount(longer.history[token], weights=w, minlength=len(shorter.hashes))
+                    for w in (longer.counts[new], left[new], p[longer.ends[token]])]
+            met = np.flatnonzero(sums[0])
+            histories.append((shorter.hashes.view(np.int64)[met], *(s[met] for s in sums)))
+
+            before, seen = shorter.counts[longer.history], longer.counts[longer.which] > 0
+            p[longer.ends[seen]] = left[longer.which[seen]] / before[seen]
+            backed = ~seen & (before > 0)
+            keys, times = np.unique(own.place[longer.ends[backed]] * len(shorter.hashes) + longer.history[backed], return_counts=True)
+            unseen.append((keys // len(shorter.hashes), shorter.hashes.view(np.int64)[keys % len(shorter.hashes)], times))
+        base = np.log10((counts + 1) / (trained + types + 1))[word]
+        known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (counts[word] > 0, base, np.log10(p)))
         rows = np.arange(len(own.sizes)), own.doc_ids, own.held_out, own.sizes, known.astype(np.int64), base, logs
-        backed, times = np.unique(own.place[~seen] * len(words) + own.history[~seen], return_counts=True)
-        unseen = backed // len(words), own.words.view(np.int64)[backed % len(words)], times
-        lists = [_structs(of, columns) for of, columns in ((DOC, rows), (HISTORY, histories), (UNSEEN, unseen))]
+        lists = [_structs(of, columns) for of, columns in (
+            (DOC, rows), (HISTORY, map(np.concatenate, zip(*histories))), (UNSEEN, map(np.concatenate, zip(*unseen))))]
         return pa.Table.from_arrays([chunk["chunk"].combine_chunks(), *lists], schema=PARTS)
 
-    parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "pairs", "bucket", "counts", "first").groupBy("chunk"))
+    parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "words", "bucket", "counts", "facts").groupBy("chunk"))
                     .applyInArrow(score, from_arrow_schema(PARTS)), "scored-chunks")
-    backoff = F.log10((1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("covered"), F.lit(float(unknown))))
+    backoff = F.log10((1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("covered"), F.lit(1e-15)))
     weights = parts.select(F.inline("histories")).groupBy("history").agg(
         *[F.sum(c).alias(c) for c in ("total", "kept", "covered")]).select("history", backoff.alias("backoff"))
     backed = parts.select("chunk", F.inline("unseen")).join(weights, "history").groupBy("chunk", "place").agg(F.sum(F.col("n") * F.col("backoff")).alias("more"))

@@ -18,28 +18,35 @@ def counted_rare(counts):
     return katz.discounts([times[r] for r in range(1, katz.RARE + 2)])
 
 
+def histories(text):
+    """Each token of a text with up to two before it; the first has the end of a text before it."""
+    own = [None, *tokens(text)]
+    return [(tuple(own[max(at - 2, 0):at]), own[at]) for at in range(1, len(own))]
+
+
 class PlainKatz:
     """The same model with plain dictionaries."""
 
     def __init__(self, texts):
-        self.words, self.pairs = Counter(), Counter()
+        self.counts = [Counter(), Counter(), Counter()]
         for text in texts:
-            self.words.update(tokens(text))
-            self.pairs.update(zip([None, *tokens(text)], tokens(text)))
+            for history, word in histories(text):
+                for n in range(len(history) + 1):
+                    self.counts[n][(*history[len(history) - n:], word)] += 1
+        self.words = Counter({w: n for (w,), n in self.counts[0].items()})
         self.total = sum(self.words.values())
-        self.shares = counted_rare(self.words), counted_rare(self.pairs)
-        self.unknown = 1 - sum(map(self.own, self.words))
-
-    def own(self, word):
-        return katz.discounted(np.array(self.words[word]), self.shares[0]) / self.total if word in self.words else self.unknown
+        self.shares = list(map(counted_rare, self.counts))
+        self.unknown = 1 - sum(self.probability((), w) for w in self.words)
 
     def probability(self, history, word):
-        if (history, word) in self.pairs:
-            return katz.discounted(np.array(self.pairs[history, word]), self.shares[1]) / self.words[history]
-        if history not in self.words:
-            return self.own(word)
-        seen = [w for h, w in self.pairs if h == history]
-        return (1 - sum(self.probability(history, w) for w in seen)) / (1 - sum(map(self.own, seen))) * self.own(word)
+        n, own = len(history), (*history, word)
+        if own in self.counts[n]:
+            return katz.discounted(np.array(self.counts[n][own]), self.shares[n]) / (self.counts[n - 1][history] if n else self.total)
+        if not n:
+            return self.unknown
+        seen = [s[-1] for s in self.counts[n] if s[:-1] == history]
+        weight = (1 - sum(self.probability(history, w) for w in seen)) / (1 - sum(self.probability(history[1:], w) for w in seen))
+        return weight * self.probability(history[1:], word)
 
 
 @pytest.mark.parametrize("chunk, bucket", [(katz.CHUNK, katz.BUCKET), (40, 100)])
@@ -47,15 +54,15 @@ def test_scores_match_a_plain_model_token_by_token(spark, monkeypatch, chunk, bu
     monkeypatch.setattr(katz, "CHUNK", chunk)
     monkeypatch.setattr(katz, "BUCKET", bucket)
     texts = [f"the {'cat' if k % 3 else 'dog'} w{k % 17} sat on the x{k} {'mat' if k % 2 else 'MAT'}" for k in range(60)]
-    probes = ["The cat sat on a zebra", "", None, texts[5], "zebra zebra", "sat dog the the"]
+    probes = ["The cat sat on a zebra", "", None, texts[5], "zebra zebra", "sat dog the the", "on the x1 sat on the cat w1 sat", "the cat w3 sat"]
     docs = spark.createDataFrame(list(enumerate(texts + probes)), "doc_id long, text string").repartition(3)
     got = {r.doc_id: r for r in katz.scored(docs, F.col("doc_id") >= 60).collect()}
     plain = PlainKatz(texts)
-    for history in plain.words:
+    for history in {h for text in texts[:9] + probes for h, _ in histories(text)}:
         assert sum(plain.probability(history, w) for w in [*plain.words, "never seen"]) == pytest.approx(1)
     for number, text in enumerate(texts + probes):
         own, row = tokens(text), got[number]
-        assert row.score == pytest.approx(sum(math.log10(plain.probability(h, w)) for h, w in zip([None, *own], own)))
+        assert row.score == pytest.approx(sum(math.log10(plain.probability(h, w)) for h, w in histories(text)))
         assert row.base_score == pytest.approx(sum(math.log10((plain.words[t] + 1) / (plain.total + len(plain.words) + 1)) for t in own))
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in plain.words for t in own), plain.total)
 

@@ -58,10 +58,9 @@ BYTES = pa.binary()
 CHUNKS = pa.schema({"chunk": LONG, "words": BYTES, "places": BYTES} | _lists(doc_ids=LONG, held_out=BOOL, sizes=LONG))
 SENT = pa.schema({"bucket": LONG, "chunk": LONG, "hashes": BYTES, "counts": BYTES} | _lists(rare=LONG))
 REPLIES = pa.schema({"words": LONG, "bucket": LONG, "chunk": LONG, "types": LONG, "counts": BYTES, "facts": BYTES} | _lists(rare=LONG))
-DOC = pa.struct({"place": LONG, "doc_id": LONG, "held_out": BOOL, "n_tokens": LONG, "n_known": LONG, "base_score": DOUBLE, "score": DOUBLE})
-HISTORY = pa.struct({"history": LONG, "total": DOUBLE, "kept": DOUBLE, "covered": DOUBLE})
-UNSEEN = pa.struct({"place": LONG, "history": LONG, "n": LONG})
-PARTS = pa.schema({"chunk": LONG} | _lists(docs=DOC, histories=HISTORY, unseen=UNSEEN))
+#: Rows of three kinds: a text's scores; a history's sums over the sequences its chunk answers for; how often a text meets a history with something unseen after it.
+DOC = {"doc_id": LONG, "held_out": BOOL, "n_tokens": LONG, "n_known": LONG, "base_score": DOUBLE, "score": DOUBLE}
+PARTS = pa.schema({"chunk": LONG, "place": LONG} | DOC | {"history": LONG, "kept": DOUBLE, "covered": DOUBLE, "times": LONG})
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -114,10 +113,12 @@ def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
 
 
-def _structs(of: pa.StructType, columns: tuple) -> pa.ListArray:
-    """One list with a struct for each row of ``columns``."""
-    structs = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, of)], fields=list(of))
-    return pa.ListArray.from_arrays(pa.array([0, len(structs)], pa.int32()), structs)
+def _part(chunk: int, **columns: np.ndarray) -> pa.Table:
+    """Rows of ``PARTS`` with these columns, the others null."""
+    size = len(next(iter(columns.values())))
+    return pa.Table.from_arrays([
+        pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) if f.name != "chunk" else pa.repeat(pa.scalar(chunk, f.type), size)
+        for f in PARTS], schema=PARTS)
 
 
 def _mixed(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -271,35 +272,35 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
         single = own.sequences[0]
         counts, word = single.counts, single.which
         p = np.where(counts > 0, discounted(counts, shares[0]) / max(trained, 1), unknown)[word]
-        histories, unseen = [], []
+        parts = []
         for shorter, longer, share in zip(own.sequences, own.sequences[1:], shares[1:]):
             left = discounted(longer.counts, share)
             new = np.flatnonzero(longer.facts & FIRST)  # sequences that this chunk answers for
             new = new[(shorter.facts[longer.history[longer.example[new]]] & HELD_OUT) > 0]
             token = longer.example[new]
-            sums = [np.bincount(longer.history[token], weights=w, minlength=len(shorter.hashes))
-                    for w in (longer.counts[new], left[new], p[longer.ends[token]])]
-            met = np.flatnonzero(sums[0])
-            histories.append((shorter.hashes.view(np.int64)[met], *(s[met] for s in sums)))
+            history = longer.history[token]
+            kept, covered = (np.bincount(history, weights=w, minlength=len(shorter.hashes)) for w in (left[new], p[longer.ends[token]]))
+            met, names = np.unique(history), shorter.hashes.view(np.int64)
+            parts.append(_part(own.number, history=names[met], kept=kept[met] / shorter.counts[met], covered=covered[met]))
 
             before, seen = shorter.counts[longer.history], longer.counts[longer.which] > 0
             p[longer.ends[seen]] = left[longer.which[seen]] / before[seen]
             backed = ~seen & (before > 0)
-            keys, times = np.unique(own.place[longer.ends[backed]] * len(shorter.hashes) + longer.history[backed], return_counts=True)
-            unseen.append((keys // len(shorter.hashes), shorter.hashes.view(np.int64)[keys % len(shorter.hashes)], times))
+            keys, times = np.unique(own.place[longer.ends[backed]] * len(names) + longer.history[backed], return_counts=True)
+            parts.append(_part(own.number, place=keys // len(names), history=names[keys % len(names)], times=times))
         base = np.log10((counts + 1) / (trained + types + 1))[word]
         known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (counts[word] > 0, base, np.log10(p)))
-        rows = np.arange(len(own.sizes)), own.doc_ids, own.held_out, own.sizes, known.astype(np.int64), base, logs
-        lists = [_structs(of, columns) for of, columns in (
-            (DOC, rows), (HISTORY, map(np.concatenate, zip(*histories))), (UNSEEN, map(np.concatenate, zip(*unseen))))]
-        return pa.Table.from_arrays([chunk["chunk"].combine_chunks(), *lists], schema=PARTS)
+        parts.append(_part(own.number, place=np.arange(len(own.sizes)), doc_id=own.doc_ids, held_out=own.held_out, n_tokens=own.sizes,
+                           n_known=known.astype(np.int64), base_score=base, score=logs))
+        return pa.concat_tables(parts)
 
     parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "words", "bucket", "counts", "facts").groupBy("chunk"))
                     .applyInArrow(score, from_arrow_schema(PARTS)), "scored-chunks")
-    backoff = F.log10((1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("covered"), F.lit(1e-15)))
-    weights = parts.select(F.inline("histories")).groupBy("history").agg(
-        *[F.sum(c).alias(c) for c in ("total", "kept", "covered")]).select("history", backoff.alias("backoff"))
-    backed = parts.select("chunk", F.inline("unseen")).join(weights, "history").groupBy("chunk", "place").agg(F.sum(F.col("n") * F.col("backoff")).alias("more"))
-    return parts.select("chunk", F.inline("docs")).join(backed, ["chunk", "place"], "left").select(
+    backoff = F.log10((1 - F.col("kept")) / F.greatest(1 - F.col("covered"), F.lit(1e-15)))
+    weights = written(parts.where("kept IS NOT NULL").groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
+                      .select("history", backoff.alias("backoff")), "backoff-weights")
+    backed = written(parts.where("times IS NOT NULL").select("chunk", "place", "history", "times").join(weights, "history")
+                     .groupBy("chunk", "place").agg(F.sum(F.col("times") * F.col("backoff")).alias("more")), "backed-off")
+    return parts.where("n_tokens IS NOT NULL").select("chunk", "place", *DOC).join(backed, ["chunk", "place"], "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score",
         (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,19 +59,46 @@ def fresh_store_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` stored once as Parquet in the session's shared folder and read back.
 
     Later steps then start from the stored rows: nothing is computed twice and
     a lost executor costs only the tasks it was running.  Shuffle files that led
     to the stored rows are of no more use, so Spark is told to remove them at once.
     """
+    return _stored(df, _new_path(df.sparkSession, name), compression)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`written`, whose tables are removed when the ``with`` block ends.
+
+    For large tables that only lead to another stored table: nothing computed after the block may read them.
+    """
+    made = []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        made.append(_new_path(spark, name))
+        return _stored(df, made[-1])
+
+    try:
+        yield write
+    finally:
+        for own in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _new_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/epiroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/epiroll/{name}-{uuid.uuid4().hex[:12]}"
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epiroll.llm.text import words_of, written
+from epiroll.session import passing_tables
 
 #: Counts up to this get a Good-Turing discount; larger ones lose half a count, so that every history leaves something to unseen words.
 RARE = 5
@@ -55,7 +56,7 @@ def _lists(**types: pa.DataType) -> dict[str, pa.DataType]:
 
 LONG, DOUBLE, BOOL = pa.int64(), pa.float64(), pa.bool_()
 BYTES = pa.binary()
-CHUNKS = pa.schema({"chunk": LONG, "words": BYTES, "places": BYTES} | _lists(doc_ids=LONG, held_out=BOOL, sizes=LONG))
+CHUNKS = pa.schema({"chunk": LONG, "words": BYTES, "common": BYTES, "places": BYTES} | _lists(doc_ids=LONG, held_out=BOOL, sizes=LONG))
 SENT = pa.schema({"bucket": LONG, "chunk": LONG, "hashes": BYTES, "counts": BYTES} | _lists(rare=LONG))
 REPLIES = pa.schema({"words": LONG, "bucket": LONG, "chunk": LONG, "types": LONG, "counts": BYTES, "facts": BYTES} | _lists(rare=LONG))
 #: Rows of three kinds: a text's scores; a history's sums over the sequences its chunk answers for; how often a text meets a history with something unseen after it.
@@ -157,7 +158,7 @@ class Chunk:
         self.held_out, self.sizes = (row[k].values.to_numpy(zero_copy_only=False) for k in ("held_out", "sizes"))
         self.place = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.outside = self.held_out[self.place]
-        hashes, which = _unpacked_hashes(row["words"]), _unpacked(row["places"], np.int32)
+        hashes, which = _unpacked_hashes(row["words"]), _unpacked(row["common"], np.int32)[_unpacked(row["places"], np.int32)]
         every, none = np.arange(len(which)), np.empty(0, dtype=np.int64)
         self.replies, self.sequences = replies.sort_by([("words", "ascending"), ("bucket", "ascending")]), []
         self._add(hashes, every, which, none, none, np.ones(len(hashes), dtype=bool))
@@ -196,8 +197,11 @@ def _chunks(texts: DataFrame) -> DataFrame:
         number, docs, size = TaskContext.get().partitionId() << 32, [], 0
 
         def chunk() -> pa.RecordBatch:
-            words, places = np.unique(np.concatenate([d[2] for d in docs]), return_inverse=True)
-            return _rows(CHUNKS, [(number, _packed_hashes(words), _packed(places.astype(np.int32)),
+            words, places, times = np.unique(np.concatenate([d[2] for d in docs]), return_inverse=True, return_counts=True)
+            common = np.argsort(-times, kind="stable").astype(np.int32)  # frequent words get small numbers, which pack well
+            rank = np.empty_like(common)
+            rank[common] = np.arange(len(common))
+            return _rows(CHUNKS, [(number, _packed_hashes(words), _packed(common), _packed(rank[places]),
                                    [d[0] for d in docs], [d[1] for d in docs], [len(d[2]) for d in docs])])
 
         for batch in batches:
@@ -210,7 +214,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
         if docs:
             yield chunk()
 
-    return written(texts.select("doc_id", "text", "held_out").mapInArrow(cut, from_arrow_schema(CHUNKS)), "token-chunks")
+    return texts.select("doc_id", "text", "held_out").mapInArrow(cut, from_arrow_schema(CHUNKS))
 
 
 def _counted(chunks: DataFrame, replies: DataFrame, words: int, buckets: int) -> DataFrame:
@@ -242,8 +246,8 @@ def _counted(chunks: DataFrame, replies: DataFrame, words: int, buckets: int) ->
             at += len(part)
         return pa.Table.from_batches([_rows(REPLIES, rows)])
 
-    return written(chunks.groupBy("chunk").cogroup(replies.select("chunk", "words", "bucket", "facts").groupBy("chunk"))
-                   .applyInArrow(send, from_arrow_schema(SENT)).groupBy("bucket").applyInArrow(add_up, from_arrow_schema(REPLIES)), "token-counts")
+    return (chunks.groupBy("chunk").cogroup(replies.select("chunk", "words", "bucket", "facts").groupBy("chunk"))
+            .applyInArrow(send, from_arrow_schema(SENT)).groupBy("bucket").applyInArrow(add_up, from_arrow_schema(REPLIES)))
 
 
 def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,55 +256,56 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
     ``score`` is the text's log10 probability, ``base_score`` that under word counts with one added to each,
     ``n_known`` the number of its tokens seen in training, and ``train_tokens`` the size of the training texts.
     """
-    chunks = _chunks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                                 F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    sizes = chunks.select(F.inline(F.arrays_zip("sizes", "held_out")))
-    every, trained = sizes.agg(F.coalesce(F.sum("sizes"), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("sizes"))), F.lit(0))).first()
-    counts = chunks.sparkSession.createDataFrame([], from_arrow_schema(REPLIES))
-    for words in range(1, ORDERS + 1):
-        counts = counts.unionByName(_counted(chunks, counts, words, 1 + every // BUCKET))
-    facts = {row["words"]: row for row in counts.groupBy("words").agg(
-        F.sum("types").alias("types"), F.array(*[F.sum(F.col("rare")[r]) for r in range(RARE + 1)]).alias("rare")).collect()}
-    types = facts[1]["types"] if facts else 0
-    rare = [facts[words]["rare"] if words in facts else [0] * (RARE + 1) for words in range(1, ORDERS + 1)]
-    shares = list(map(discounts, rare))
-    lost = sum(r * n * (1 - shares[0][r]) for r, n in enumerate(rare[0][:RARE], 1)) + (types - sum(rare[0][:RARE])) / 2
-    unknown = lost / trained if trained else 1.0
-
-    def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        own = Chunk(chunk, replies, ORDERS)
-        single = own.sequences[0]
-        counts, word = single.counts, single.which
-        p = np.where(counts > 0, discounted(counts, shares[0]) / max(trained, 1), unknown)[word]
-        parts = []
-        for shorter, longer, share in zip(own.sequences, own.sequences[1:], shares[1:]):
-            left = discounted(longer.counts, share)
-            new = np.flatnonzero(longer.facts & FIRST)  # sequences that this chunk answers for
-            new = new[(shorter.facts[longer.history[longer.example[new]]] & HELD_OUT) > 0]
-            token = longer.example[new]
-            history = longer.history[token]
-            kept, covered = (np.bincount(history, weights=w, minlength=len(shorter.hashes)) for w in (left[new], p[longer.ends[token]]))
-            met, names = np.unique(history), shorter.hashes.view(np.int64)
-            parts.append(_part(own.number, history=names[met], kept=kept[met] / shorter.counts[met], covered=covered[met]))
-
-            before, seen = shorter.counts[longer.history], longer.counts[longer.which] > 0
-            p[longer.ends[seen]] = left[longer.which[seen]] / before[seen]
-            backed = ~seen & (before > 0)
-            keys, times = np.unique(own.place[longer.ends[backed]] * len(names) + longer.history[backed], return_counts=True)
-            parts.append(_part(own.number, place=keys // len(names), history=names[keys % len(names)], times=times))
-        base = np.log10((counts + 1) / (trained + types + 1))[word]
-        known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (counts[word] > 0, base, np.log10(p)))
-        parts.append(_part(own.number, place=np.arange(len(own.sizes)), doc_id=own.doc_ids, held_out=own.held_out, n_tokens=own.sizes,
-                           n_known=known.astype(np.int64), base_score=base, score=logs))
-        return pa.concat_tables(parts)
-
-    parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "words", "bucket", "counts", "facts").groupBy("chunk"))
-                    .applyInArrow(score, from_arrow_schema(PARTS)), "scored-chunks")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    with passing_tables(docs.sparkSession) as passing:
+        chunks = passing(_chunks(texts), "token-chunks")
+        sizes = chunks.select(F.inline(F.arrays_zip("sizes", "held_out")))
+        every, trained = sizes.agg(F.coalesce(F.sum("sizes"), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("sizes"))), F.lit(0))).first()
+        counts = chunks.sparkSession.createDataFrame([], from_arrow_schema(REPLIES))
+        for words in range(1, ORDERS + 1):
+            counts = counts.unionByName(passing(_counted(chunks, counts, words, 1 + every // BUCKET), "token-counts"))
+        facts = {row["words"]: row for row in counts.groupBy("words").agg(
+            F.sum("types").alias("types"), F.array(*[F.sum(F.col("rare")[r]) for r in range(RARE + 1)]).alias("rare")).collect()}
+        types = facts[1]["types"] if facts else 0
+        rare = [facts[words]["rare"] if words in facts else [0] * (RARE + 1) for words in range(1, ORDERS + 1)]
+        shares = list(map(discounts, rare))
+        lost = sum(r * n * (1 - shares[0][r]) for r, n in enumerate(rare[0][:RARE], 1)) + (types - sum(rare[0][:RARE])) / 2
+        unknown = lost / trained if trained else 1.0
+
+        def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+            own = Chunk(chunk, replies, ORDERS)
+            single = own.sequences[0]
+            counts, word = single.counts, single.which
+            p = np.where(counts > 0, discounted(counts, shares[0]) / max(trained, 1), unknown)[word]
+            parts = []
+            for shorter, longer, share in zip(own.sequences, own.sequences[1:], shares[1:]):
+                left = discounted(longer.counts, share)
+                new = np.flatnonzero(longer.facts & FIRST)  # sequences that this chunk answers for
+                new = new[(shorter.facts[longer.history[longer.example[new]]] & HELD_OUT) > 0]
+                token = longer.example[new]
+                history = longer.history[token]
+                kept, covered = (np.bincount(history, weights=w, minlength=len(shorter.hashes)) for w in (left[new], p[longer.ends[token]]))
+                met, names = np.unique(history), shorter.hashes.view(np.int64)
+                parts.append(_part(own.number, history=names[met], kept=kept[met] / shorter.counts[met], covered=covered[met]))
+
+                before, seen = shorter.counts[longer.history], longer.counts[longer.which] > 0
+                p[longer.ends[seen]] = left[longer.which[seen]] / before[seen]
+                backed = ~seen & (before > 0)
+                keys, times = np.unique(own.place[longer.ends[backed]] * len(names) + longer.history[backed], return_counts=True)
+                parts.append(_part(own.number, place=keys // len(names), history=names[keys % len(names)], times=times))
+            base = np.log10((counts + 1) / (trained + types + 1))[word]
+            known, base, logs = (np.bincount(own.place, weights=w, minlength=len(own.sizes)) for w in (counts[word] > 0, base, np.log10(p)))
+            parts.append(_part(own.number, place=np.arange(len(own.sizes)), doc_id=own.doc_ids, held_out=own.held_out, n_tokens=own.sizes,
+                               n_known=known.astype(np.int64), base_score=base, score=logs))
+            return pa.concat_tables(parts)
+
+        parts = written(chunks.groupBy("chunk").cogroup(counts.select("chunk", "words", "bucket", "counts", "facts").groupBy("chunk"))
+                        .applyInArrow(score, from_arrow_schema(PARTS)), "scored-chunks", "zstd")
     backoff = F.log10((1 - F.col("kept")) / F.greatest(1 - F.col("covered"), F.lit(1e-15)))
     weights = written(parts.where("kept IS NOT NULL").groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
-                      .select("history", backoff.alias("backoff")), "backoff-weights")
+                      .select("history", backoff.alias("backoff")), "backoff-weights", "zstd")
     backed = written(parts.where("times IS NOT NULL").select("chunk", "place", "history", "times").join(weights, "history")
-                     .groupBy("chunk", "place").agg(F.sum(F.col("times") * F.col("backoff")).alias("more")), "backed-off")
+                     .groupBy("chunk", "place").agg(F.sum(F.col("times") * F.col("backoff")).alias("more")), "backed-off", "zstd")
     return parts.where("n_tokens IS NOT NULL").select("chunk", "place", *DOC).join(backed, ["chunk", "place"], "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score",
         (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

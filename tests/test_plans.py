@@ -66,3 +66,13 @@ def test_orphan_rows_are_matched_against_the_small_unknown_code_set(spark, small
     df = feeds.weather_orphans(input_table(spark, small_dir, "weather_rows"), input_table(spark, small_dir, "places"))
     df.count()
     assert "LeftSemi" in _plan(df)
+
+
+def test_a_full_run_numbers_no_rows(spark):
+    from epiroll.plans import loading
+
+    src = spark.createDataFrame([("a", 1), ("b", 2)], "dataset string, n int")
+    active = spark.createDataFrame([("a", 4, 100)], "dataset string, runs int, stored long")
+    offered = loading._offered(src, active, loading.weather_spec(None), 4, 25)
+    assert "Window" not in _plan(offered)
+    assert [tuple(r) for r in offered.collect()] == [("a", 1)]

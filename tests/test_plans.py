@@ -76,3 +76,8 @@ def test_a_full_run_numbers_no_rows(spark):
     offered = loading._offered(src, active, loading.weather_spec(None), 4, 25)
     assert "Window" not in _plan(offered)
     assert [tuple(r) for r in offered.collect()] == [("a", 1)]
+
+
+def test_a_reading_stays_one_row_for_all_cities(spark, small_dir):
+    plan = [line for line in _plan(jobs.city_weather(spark, small_dir)).splitlines() if "partial_min_by" in line and "to Detroit" in line]
+    assert plan and all("key=[date#" in line for line in plan)

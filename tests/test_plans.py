@@ -81,3 +81,7 @@ def test_a_full_run_numbers_no_rows(spark):
 def test_a_reading_stays_one_row_for_all_cities(spark, small_dir):
     plan = [line for line in _plan(jobs.city_weather(spark, small_dir)).splitlines() if "partial_min_by" in line and "to Detroit" in line]
     assert plan and all("key=[date#" in line for line in plan)
+
+
+def test_case_documents_are_parsed_once(spark, small_dir):
+    assert _plan(jobs.read_case_feed(spark, small_dir)).count("from_json") == 1

@@ -85,3 +85,13 @@ def test_a_reading_stays_one_row_for_all_cities(spark, small_dir):
 
 def test_case_documents_are_parsed_once(spark, small_dir):
     assert _plan(jobs.read_case_feed(spark, small_dir)).count("from_json") == 1
+
+
+def test_stored_keys_and_new_rows_need_no_join(spark):
+    from epiroll.operators.keyed import insert_if_absent
+
+    stored = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    batch = spark.createDataFrame([("a", 9, 0), (None, 9, 1), ("c", None, 2), ("c", 4, 3)], "k string, v int, pos int")
+    new = insert_if_absent(stored, batch, ["k"], ["pos"], ["v"])
+    assert "Join" not in _plan(new)
+    assert [tuple(r) for r in new.collect()] == [("c", None)]

@@ -1,6 +1,6 @@
 import os
 
-from epiroll.session import passing_tables, written
+from epiroll.session import SLICE, input_table, passing_tables, written
 
 
 def test_passing_tables_go_when_their_block_ends(spark):
@@ -11,3 +11,16 @@ def test_passing_tables_go_when_their_block_ends(spark):
         kept = written(numbers.where("id > 6"), "large-numbers", "zstd")
     assert not any(map(os.path.exists, files))
     assert sorted(r.id for r in kept.collect()) == [7, 8, 9]
+
+
+def test_tables_are_read_in_slices_that_fit_a_task(spark, small_dir):
+    before = spark.conf.get(SLICE, None)
+    try:
+        spark.conf.unset(SLICE)
+        input_table(spark, small_dir, "weather_rows")
+        assert spark.conf.get(SLICE) == "16m"
+        spark.conf.set(SLICE, "1m")
+        input_table(spark, small_dir, "weather_rows")
+        assert spark.conf.get(SLICE) == "1m"
+    finally:
+        spark.conf.unset(SLICE) if before is None else spark.conf.set(SLICE, before)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiroll import settings
@@ -56,16 +56,24 @@ def weather_gaps(weather_daily: DataFrame, start: dt.date = settings.STUDY_START
 
 
 def case_doc_revisions(feed: DataFrame) -> DataFrame:
-    """Series-days whose non-NULL cumulative total differs between reports."""
-    rows = feed.filter(F.col("cases").isNotNull())
+    """Series-days whose non-NULL cumulative total differs between reports.
+
+    Reports are shuffled once, by series and day.  Counting distinct documents and distinct totals in one
+    aggregate would send each of them several times.
+    """
+    rows = feed.filter(F.col("cases").isNotNull()).repartition("series", "date")
+    of_document = Window.partitionBy("series", "date", "doc_id").orderBy("pos")
+    first_of_document = (F.row_number().over(of_document) == 1) & F.col("doc_id").isNotNull()
     order = F.struct(*feeds.CASE_ORDER)
-    per_key = rows.groupBy("series", "date").agg(
-        F.count_distinct("doc_id").alias("docs"),
-        F.count_distinct("cases").alias("values"),
+    per_total = rows.withColumn("new_doc", first_of_document.cast("long")).groupBy("series", "date", "cases").agg(
+        F.sum("new_doc").alias("docs"), F.min(order).alias("first"), F.max(order).alias("last"))
+    per_key = per_total.groupBy("series", "date").agg(
+        F.sum("docs").alias("docs"),
+        F.count(F.lit(1)).alias("values"),
         F.min("cases").alias("min_cases"),
         F.max("cases").alias("max_cases"),
-        F.min_by("cases", order).alias("first_cases"),
-        F.max_by("cases", order).alias("last_cases"),
+        F.min_by("cases", "first").alias("first_cases"),
+        F.max_by("cases", "last").alias("last_cases"),
     )
     return per_key.filter(F.col("values") > 1)
 

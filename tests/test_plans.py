@@ -95,3 +95,7 @@ def test_stored_keys_and_new_rows_need_no_join(spark):
     new = insert_if_absent(stored, batch, ["k"], ["pos"], ["v"])
     assert "Join" not in _plan(new)
     assert [tuple(r) for r in new.collect()] == [("c", None)]
+
+
+def test_reports_of_a_day_are_shuffled_once(spark, small_dir):
+    assert _plan(jobs.case_doc_revisions(spark, small_dir)).count("Exchange") == 1

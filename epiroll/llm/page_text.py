@@ -6,16 +6,19 @@ order, their lines of text are aligned by longest common subsequence, and the
 lines they share are deleted.
 
 Markup that names its purpose decides first: the contents of ``<nav>``,
-``<footer>``, forms, comments sections and the like are never text.  A page with
-``<article>`` or ``<main>`` gives what these hold, shared or not, because two
-pages may carry the same article or quote the same passage.  So only pages
-without such an element are compared, with the nearest page of that kind.
+``<footer>``, forms, comments sections and the like are never text.  Of a page
+with ``<article>`` or ``<main>`` only what these hold is compared.  There, a
+shared line may also be a passage that two pages quote, so it is deleted only if
+most pages of the host share it with their neighbour, as they do a call to
+subscribe under every article.  Pages without such an element are compared with
+the nearest page of that kind.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -47,6 +50,8 @@ TEXT_WORDS = frozenset(["header", "search"])
 #: Classes of an ``<article>`` that is a reader's comment.
 COMMENT_CLASSES = frozenset("comment comments comment-body reply replies".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Comparisons that a host needs before a line inside its articles can count as part of the frame.
+LEAST_COMPARISONS = 10
 #: Elements that an opening tag closes: a paragraph ends at the next block, an item at the next item.
 _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -184,48 +189,56 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*kept.columns, texts, lines], [*kept.schema.names, "text", "lines"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The own text of sorted pages: each is compared with the one before it, the first of a host with the one after."""
+def _own_text(page: dict, neighbour: list[str] | None) -> list[tuple]:
+    return [(page["page_id"], page["url"], own_text(page["lines"], neighbour))]
+
+
+def _shared_in_article(page: dict, neighbour: list[int] | None) -> list[tuple]:
+    """The host with each line that its page shares, and once without a line for the comparison itself.
+
+    Pages that share half their lines or more are versions of one article and say nothing about the frame.
+    """
+    shared = {page["lines"][k] for k in shared_lines(page["lines"], neighbour or [])}
+    if neighbour is None or 2 * len(shared) >= len({*page["lines"]}):
+        return []
+    return [(page["host"], line) for line in (None, *shared)]
+
+
+def _compared(batches: Iterator[pa.RecordBatch], result: Callable[[dict, list | None], list[tuple]], schema: str) -> Iterator[pa.RecordBatch]:
+    """``result`` of sorted pages: each is compared with the one before it, the first of a host with the one after."""
     last = waiting = None  # the page before, and a host's first page until the next one is read
 
-    def result(page: dict, neighbour: dict | None) -> list[tuple]:
+    def compare(page: dict, neighbour: dict | None) -> list[tuple]:
         same = neighbour is not None and neighbour["host"] == page["host"]
-        return [] if page["guest"] else [(page["page_id"], page["url"], own_text(page["lines"], neighbour["lines"] if same else None))]
+        return [] if page["guest"] else result(page, neighbour["lines"] if same else None)
 
     for batch in batches:
         done = []
         for at in range(len(batch)):
             page = batch.slice(at, 1).to_pylist()[0]
             if waiting is not None:
-                done += result(waiting, page)
+                done += compare(waiting, page)
                 waiting = None
             if last is not None and last["host"] == page["host"]:
-                done += result(page, last)
+                done += compare(page, last)
             else:
                 waiting = page
             last = page
-        yield _batch(done)
+        yield _batch(done, schema)
     if waiting is not None:
-        yield _batch(result(waiting, None))
+        yield _batch(compare(waiting, None), schema)
 
 
-def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every row of ``pages``; null HTML counts as empty.
+def _beside_neighbours(pages: DataFrame, result: Callable[[dict, list | None], list[tuple]], schema: str) -> DataFrame:
+    """The rows that ``result`` makes of each page and its neighbour's lines.
 
-    Pages to compare are range-partitioned by host and path, so a large host
-    spreads over many tasks.  The last page of a partition and the first of the
-    next visit each other, so the text doesn't depend on where partitions end.
-    Only two pages are in memory at a time.
+    Pages are range-partitioned by host and path, so a large host spreads over
+    many tasks.  The last page of a partition and the first of the next visit
+    each other, so the result doesn't depend on where partitions end.  Only two
+    pages are in memory at a time.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/]*//([^/?#]*)", 1))
-    path = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"^[^/]*//[^/?#]*", "")
-    read = written(pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), host.alias("host"), path.alias("path"), F.col(html).alias("html"))
-                   .mapInArrow(_extracted, "page_id long, url string, host string, path string, text string, lines array<string>"), "page-lines")
-    marked, unmarked = read.where("lines IS NULL").select("page_id", "url", "text"), read.where("lines IS NOT NULL").drop("text")
-    if unmarked.isEmpty():
-        return marked
     place = ["host", "path", "page_id", "hash"]
-    placed = written(unmarked.withColumn("hash", F.xxhash64("url", "lines")).repartitionByRange(*place)
+    placed = written(pages.withColumn("hash", F.xxhash64("url", "lines")).repartitionByRange(*place)
                      .withColumn("part", F.spark_partition_id()).withColumn("guest", F.lit(False)), "placed-pages")
     page = F.struct(*placed.drop("part", "guest").columns)
     ends = placed.groupBy("part").agg(F.min_by(page, F.struct(*place)).alias("first"), F.max_by(page, F.struct(*place)).alias("last"))
@@ -233,11 +246,41 @@ def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
     near = ends.select("part", F.array(F.lag("last").over(in_order), F.lead("first").over(in_order)).alias("pages"))
     near = near.select("part", F.explode("pages").alias("page")).where("page IS NOT NULL")
     every = placed.unionByName(near.select("page.*", "part", F.lit(True).alias("guest")))
-    compared = every.repartition("part").sortWithinPartitions("part", *place).mapInArrow(_compared, "page_id long, url string, text string")
-    return marked.unionByName(compared)
+    return every.repartition("part").sortWithinPartitions("part", *place).mapInArrow(partial(_compared, result=result, schema=schema), schema)
+
+
+def _without_frame(marked: DataFrame) -> DataFrame:
+    """Pages whose main element is marked, without the lines in it that most pages of their host share with their neighbour.
+
+    Lines are compared by their hashes, so the texts themselves are not shuffled.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    shared = _beside_neighbours(marked.select("host", "path", "page_id", "url", hashes.alias("lines")), _shared_in_article, "host string, line long")
+    counts = written(shared.groupBy("host", "line").count(), "shared-lines")
+    compared = counts.where(F.col("line").isNull() & (F.col("count") >= LEAST_COMPARISONS)).select("host", F.col("count").alias("pages"))
+    frames = written(counts.where("line IS NOT NULL").join(compared, "host").where("2 * count > pages")
+                     .groupBy("host").agg(F.collect_set("line").alias("frame")), "frame-lines")
+    if frames.isEmpty():
+        return marked.select("page_id", "url", "text")
+    own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frame", F.xxhash64(line))), "\n")
+    return marked.join(frames, "host", "left").select(
+        "page_id", "url", F.when(F.col("frame").isNull() | (own == ""), F.col("text")).otherwise(own).alias("text"))
+
+
+def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    """``page_id``, ``url`` and ``text`` of every row of ``pages``; null HTML counts as empty."""
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^/]*//([^/?#]*)", 1))
+    path = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"^[^/]*//[^/?#]*", "")
+    read = written(pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), host.alias("host"), path.alias("path"), F.col(html).alias("html"))
+                   .mapInArrow(_extracted, "page_id long, url string, host string, path string, text string, lines array<string>"), "page-lines")
+    marked, unmarked = _without_frame(read.where("lines IS NULL").drop("lines")), read.where("lines IS NOT NULL").drop("text")
+    if unmarked.isEmpty():
+        return marked
+    return marked.unionByName(_beside_neighbours(unmarked, _own_text, "page_id long, url string, text string"))
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
-    columns = list(zip(*rows)) or [[], [], []]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows)) or [[] for _ in fields]
+    types = {"long": pa.int64(), "string": pa.string()}
+    return pa.RecordBatch.from_arrays([pa.array(c, types[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])

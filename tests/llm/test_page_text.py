@@ -83,3 +83,15 @@ def test_pages_lose_what_they_share_with_their_neighbour(spark):
     assert texts[5] == texts[6] == "A & B\nOne two three four\nCafé €5"
     assert texts[4] == texts[7] == "" and texts[None] == "deep"
     assert page_text.main_texts(pages.where("false")).count() == 0
+
+
+# Made-up pages: each article ends with the site's call to subscribe, and two of them quote the same passage.
+def test_articles_lose_the_line_that_most_pages_of_the_site_share(spark, partitions):
+    article = "<article><h1>Title {0}</h1><p>First {0}</p><p>{1}</p><p>Last {0}</p><p>Get our letter</p></article>"
+    passage = {k: "A quoted passage" if k in (110, 111) else f"Middle {k}" for k in range(100, 130)}
+    pages = spark.createDataFrame([(k, f"http://h.example/{k}", article.format(k, passage[k])) for k in passage] +
+                                  [(k, f"http://small.example/{k}", article.format(k, "Middle")) for k in (1, 2)],
+                                  "page_id long, url string, html string")
+    own = {k: f"Title {k}\nFirst {k}\n{text}\nLast {k}" for k, text in passage.items()}
+    small = {k: f"Title {k}\nFirst {k}\nMiddle\nLast {k}\nGet our letter" for k in (1, 2)}  # too few pages to tell
+    assert {r.page_id: r.text for r in page_text.main_texts(pages).collect()} == own | small

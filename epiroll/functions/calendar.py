@@ -20,23 +20,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _intervals(seasons: Sequence[tuple[dt.date, dt.date, str]]) -> Column:
-    return F.array(
-        *[F.struct(F.lit(s).alias("start"), F.lit(e).alias("end"), F.lit(label).alias("label"))
-          for s, e, label in seasons]
-    )
-
-
 def _holding(d: Column, seasons: Sequence[tuple[dt.date, dt.date, str]]) -> Column:
     """The first season interval holding ``d`` (ends inclusive), as a struct, else NULL.
 
-    The date appears once in the expression, however many intervals there
-    are, so an inlined date expression does not multiply generated code.
+    A literal array has the interval of every day from the first season on, so
+    the date appears once in the expression and is worked out once per row,
+    wherever Spark moves it and however many intervals there are.
     """
+    kind = "struct<start:date,end:date,label:string>"
     if not seasons:
-        return F.lit(None).cast("struct<start:date,end:date,label:string>")
-    hits = F.filter(_intervals(seasons), lambda x: (d >= x["start"]) & (d <= x["end"]))
-    return F.get(hits, 0)
+        return F.lit(None).cast(kind)
+    changes = sorted({day for start, end, _ in seasons for day in (start, end + dt.timedelta(1))})
+    stretches = []
+    for day, change in zip(changes, changes[1:]):
+        held = next((F.struct(F.lit(s).alias("start"), F.lit(e).alias("end"), F.lit(label).alias("label"))
+                     for s, e, label in seasons if s <= day <= e), F.lit(None))
+        stretches.append(F.array_repeat(held.cast(kind), (change - day).days))
+    return F.get(F.concat(*stretches), F.datediff(d, F.lit(changes[0])))
 
 
 def season_of(d, seasons: Sequence[tuple[dt.date, dt.date, str]] = settings.SEASONS) -> Column:

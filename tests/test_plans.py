@@ -99,3 +99,9 @@ def test_stored_keys_and_new_rows_need_no_join(spark):
 
 def test_reports_of_a_day_are_shuffled_once(spark, small_dir):
     assert _plan(jobs.case_doc_revisions(spark, small_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["season_summary", "peak_weeks"])
+def test_seasons_are_looked_up_per_week_not_per_day(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert "Window" not in plan, plan  # differencing daily totals ended with the stored weeks

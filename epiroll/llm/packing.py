@@ -50,6 +50,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        #: Id of a zero byte, which tells words apart that are encoded together; -1 if the vocabulary has none.
+        mark = self.ids_of("\0")
+        self.mark = int(mark[0]) if len(mark) == 1 else -1
 
     @classmethod
     def load(cls, path: str) -> WordTokenizer:
@@ -57,19 +60,26 @@ class WordTokenizer:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
     def learn(self, words: set[bytes]) -> None:
-        new = [word for word in words if word not in self.known]
+        new = words.difference(self.known)
         if not new:
             return
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(words)
+            new = words
+        new = list(new)
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(part)), "right")).tolist()
-            self.known.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+            ids = self.ids_of(b" \0 ".join(part).decode())
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) != len(part) - 1:  # no such id, or a word holds zero bytes of its own
+                self.known.update((word, self.ids_of(word.decode()).tobytes()) for word in part)
+                continue
+            data, ends = ids.tobytes(), (4 * ends).tolist()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *(end + 4 for end in ends)], [*ends, len(data)]))))
 
     def encode(self, text: str | None) -> bytes:
         data = (text or "").encode("utf-8", "replace")

@@ -30,6 +30,15 @@ def test_words_give_the_ids_of_the_whole_text(vocabulary, spark, small_dir):
         assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_zero_bytes_and_vocabularies_without_them(vocabulary):
+    encoder, whole = packing.WordTokenizer(vocabulary), Tokenizer.from_file(vocabulary)
+    plain = packing.WordTokenizer(vocabulary)
+    plain.mark = -1
+    for text in ("a\0b c \0 \0\0 d", "one two, three"):  # made up for the test
+        want = whole.encode(text, add_special_tokens=False).ids
+        assert [np.frombuffer(e.encode(text), dtype="<u4").tolist() for e in (encoder, plain)] == [want, want]
+
+
 @pytest.mark.parametrize("partitions, size", [(1, 64), (5, 64), (3, 2048)])
 def test_round_trip_and_little_padding(odd_docs, vocabulary, partitions, size):
     docs = odd_docs.repartition(partitions)
